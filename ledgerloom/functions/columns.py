@@ -75,17 +75,46 @@ def strict_json(text: Column | str) -> Column:
     )
 
 
-def json_object_map(text: Column | str) -> Column:
-    """Parse strictly valid JSON object text into an ordered map of variants.
+def variant_type(v: Column) -> Column:
+    """The top-level JSON type of a variant: OBJECT, ARRAY, STRING, BOOLEAN, VOID or a number type."""
+    return F.regexp_extract(F.call_function("schema_of_variant", v), r"^([A-Z]+)", 1)
 
-    Keys keep their order of first appearance; a repeated key takes its last
-    value.  Anything that is not one valid JSON object gives null.
+
+def json_entries(text: Column | str) -> Column:
+    """The top-level entries of a JSON object, as ``array<struct<key, value, raw>>``.
+
+    ``value`` is the parsed variant and ``raw`` the value's JSON text as
+    written (numbers keep their spelling, strings lose their quotes).  Keys
+    keep the order of their first appearance and a repeated key takes its
+    last value, as Python's ``json`` module does.  Text that is not exactly
+    one valid JSON object gives null; ``{}`` gives an empty array.
     """
     t = col(text)
     is_object = strict_json(t) & F.regexp_like(t, F.lit(r"^\s*\{"))
-    return F.when(is_object, F.from_json(t, "map<string,variant>"))
+    typed = F.map_entries(F.from_json(t, "map<string,variant>"))
+    raw = F.map_entries(F.from_json(t, "map<string,string>"))
+    pairs = F.arrays_zip(typed.alias("t"), raw.alias("r"))
+    keys = F.array_distinct(F.transform(typed, lambda e: e["key"]))
+    entries = F.transform(
+        keys,
+        lambda k: F.element_at(F.filter(pairs, lambda p: p["t"]["key"] == k), -1).alias("p"),
+    )
+    return F.when(
+        is_object,
+        F.transform(
+            entries,
+            lambda p: F.struct(
+                p["t"]["key"].alias("key"), p["t"]["value"].alias("value"), p["r"]["value"].alias("raw")
+            ),
+        ),
+    )
 
 
-def variant_type(v: Column) -> Column:
-    """The top-level JSON type of a variant: OBJECT, ARRAY, STRING, BOOLEAN, VOID or a number type."""
-    return F.regexp_extract(F.call_function("schema_of_variant", v), r"^([A-Z]+)", 1)
+def date_text(c: Column | str) -> Column:
+    """A date as ISO ``yyyy-MM-dd`` text."""
+    return F.date_format(col(c), "yyyy-MM-dd")
+
+
+def month_end(c: Column | str) -> Column:
+    """The last calendar day of the date's month."""
+    return F.last_day(col(c))

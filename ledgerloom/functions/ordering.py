@@ -10,7 +10,7 @@ meets in one place is one count per partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,20 +18,29 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import col
 
 
-def keep_last(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_last(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    extra: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """One row per ``key``: the row whose ``order`` values are greatest.
 
     ``order`` is compared left to right with nulls lowest; the remaining
     columns break any tie, so the choice is deterministic and exact copies
     count as one row.  Unlike ``dropDuplicates`` it never keeps an arbitrary
-    row.
+    row.  ``extra`` maps names to aggregates over the whole group (such as a
+    version count), added as columns after the row's own.
     """
-    cols = df.columns
+    extra = dict(extra or {})
     ranked = F.struct(
         *[col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(c) for c in cols]).alias("_row"),
+        F.struct(*[F.col(c) for c in df.columns]).alias("_row"),
+    )
+    out = df.groupBy(*key).agg(
+        F.max(ranked).alias("_best"), *[agg.alias(name) for name, agg in extra.items()]
     )
-    return df.groupBy(*key).agg(F.max(ranked).alias("_best")).select("_best._row.*")
+    return out.select("_best._row.*", *extra)
 
 
 def _partitions(df: DataFrame) -> int:

@@ -13,17 +13,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# JSON semantics shared by every parser in the package: when an object repeats
-# a key, the last value wins and keeps the position of the first occurrence.
-JSON_CONF = {
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+# Settings every job relies on: instants are read and bucketed into days in
+# UTC, and JSON objects that repeat a key are valid (the last value wins).
+SESSION_CONF = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the package's JSON settings to a session and return it."""
-    for key, value in JSON_CONF.items():
+    """Apply the package's session settings and return the session."""
+    for key, value in SESSION_CONF.items():
         spark.conf.set(key, value)
     return spark
 
@@ -46,6 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a shared folder before running jobs"
         )
     root = tempfile.mkdtemp(prefix="ledgerloom-")
+    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
