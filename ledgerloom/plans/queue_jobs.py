@@ -109,3 +109,30 @@ def append_progress_run(spark: SparkSession, outcomes: DataFrame, log: str, now,
     prepare(spark)
     progress.append_progress(progress.progress_lines(outcomes, now, run_id), log)
     return spark.read.schema(", ".join(f"{c} string" for c in progress.PROGRESS_COLUMNS)).json(log)
+
+
+def fanout_feed(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Annual-report and quarterly-report feeds from the delivery stream, one checkpoint each.
+
+    Both feeds decode deliveries, keep the winning item per store key and
+    classify it against the store (re-read per micro-batch); the result is
+    the current count of items per feed and status.
+    """
+    prepare(spark)
+    folder = folder or run_folder(spark, "fanout")
+
+    def work_for(family: str):
+        def work(batch: DataFrame) -> DataFrame:
+            items = queue.winning_items(queue.candidate_items(queue.decode_messages(batch)))
+            mine = items.filter(F.col("family") == family)
+            return queue.classify_items(mine, manifest(spark, root))
+
+        return work
+
+    key = ["family", "cik", "report_date", "accession_number"]
+    feeds = {
+        "annual": (stream_table(spark, root, "messages"), work_for("annual"), key),
+        "quarterly": (stream_table(spark, root, "messages"), work_for("quarterly"), key),
+    }
+    filing_queue.fanout_feed(feeds, folder)
+    return filing_queue.read_fanout(spark, folder, feeds)

@@ -151,3 +151,33 @@ def progress_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
 
 def read_progress(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(read_batches(spark, out), ["run_id"])
+
+
+def fanout_feed(feeds: dict, out: str) -> None:
+    """Run several feeds through the same poll, work and aggregate flow, one checkpoint each.
+
+    ``feeds`` maps a feed name to ``(stream, work, key)``: ``work`` turns a
+    micro-batch into outcome rows with a ``status``, and ``key`` names the
+    columns that identify an item, so a redelivered item replaces its
+    earlier outcome.  Each feed keeps its own checkpoint and outputs under
+    ``out/<name>``, so one feed's failure or restart never touches another.
+    """
+    for name, (stream, work, key) in feeds.items():
+
+        def handle(batch: DataFrame, batch_id: int, work=work, name=name) -> None:
+            write_batch(work(batch).withColumn("feed", F.lit(name)), f"{out}/{name}/outcomes", batch_id)
+
+        drain(stream, handle, f"{out}/{name}/checkpoint")
+
+
+def read_fanout(spark: SparkSession, out: str, feeds: dict) -> DataFrame:
+    """Current outcome counts per feed and status over every feed's outcomes."""
+    parts = []
+    for name, (_, _, key) in feeds.items():
+        batches = read_batches(spark, f"{out}/{name}/outcomes")
+        if batches is not None:
+            parts.append(latest_per_key(batches, ["feed", *key]).select("feed", "status"))
+    combined = parts[0]
+    for p in parts[1:]:
+        combined = combined.unionByName(p)
+    return combined.groupBy("feed", "status").agg(F.count(F.lit(1)).alias("n"))
