@@ -81,33 +81,32 @@ def variant_type(v: Column) -> Column:
 
 
 def json_entries(text: Column | str) -> Column:
-    """The top-level entries of a JSON object, as ``array<struct<key, value, raw>>``.
-
-    ``value`` is the parsed variant and ``raw`` the value's JSON text as
-    written (numbers keep their spelling, strings lose their quotes).  Keys
-    keep the order of their first appearance and a repeated key takes its
-    last value, as Python's ``json`` module does.  Text that is not exactly
-    one valid JSON object gives null; ``{}`` gives an empty array.
+    """The top-level entries of a JSON object, as ``array<struct<key, value>>`` of variants.
+
+    Keys keep the order of their first appearance and a repeated key takes
+    its last value, as Python's ``json`` module does; this relies on the
+    session's ``spark.sql.mapKeyDedupPolicy`` being ``LAST_WIN`` (see
+    :func:`ledgerloom.session.prepare`).  Text that is not exactly one valid
+    JSON object gives null; ``{}`` gives an empty array.  The text is parsed
+    once for the entries (plus once for the strictness check).
     """
     t = col(text)
     is_object = strict_json(t) & F.regexp_like(t, F.lit(r"^\s*\{"))
-    typed = F.map_entries(F.from_json(t, "map<string,variant>"))
-    raw = F.map_entries(F.from_json(t, "map<string,string>"))
-    pairs = F.arrays_zip(typed.alias("t"), raw.alias("r"))
-    keys = F.array_distinct(F.transform(typed, lambda e: e["key"]))
-    entries = F.transform(
-        keys,
-        lambda k: F.element_at(F.filter(pairs, lambda p: p["t"]["key"] == k), -1).alias("p"),
-    )
-    return F.when(
-        is_object,
-        F.transform(
-            entries,
-            lambda p: F.struct(
-                p["t"]["key"].alias("key"), p["t"]["value"].alias("value"), p["r"]["value"].alias("raw")
-            ),
-        ),
-    )
+    parsed = F.map_from_entries(F.map_entries(F.from_json(t, "map<string,variant>")))
+    return F.when(is_object, F.map_entries(parsed))
+
+
+def explode_entries(df, column: str = "entries", name: str = "e"):
+    """One row per element of an array column (``name``); null or empty arrays give no rows.
+
+    Uses ``explode_outer`` and drops the null rows afterwards: a plain
+    ``explode`` lets the optimizer infer a ``size(...) > 0`` filter and push
+    it below the projection that builds the array, which repeats the whole
+    (JSON-parsing) expression there.
+    """
+    return df.select(
+        *[c for c in df.columns if c != column], F.explode_outer(column).alias(name)
+    ).filter(F.col(name).isNotNull())
 
 
 def date_text(c: Column | str) -> Column:

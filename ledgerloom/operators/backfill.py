@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import date_text
+from ledgerloom.functions.columns import date_text, explode_entries
 from ledgerloom.operators import accounting, changes, mappings, responses
 from ledgerloom.operators.inference import infer_once, with_logged_answers
 from ledgerloom.operators.store import STORE_KEY
@@ -60,8 +60,8 @@ def mapped_rows(recovered: DataFrame, facts: DataFrame, written_at: dt.datetime)
     ``recovered`` is :func:`ledgerloom.operators.responses.extract_json`
     output without errors, one row per filing with its ``n_tags``.
     """
-    entries = recovered.select(
-        *STORE_KEY, F.col("accession_number").alias("accession"), F.explode("entries").alias("e")
+    entries = explode_entries(
+        recovered.select(*STORE_KEY, F.col("accession_number").alias("accession"), "entries")
     )
     assignments = entries.select(
         *STORE_KEY,

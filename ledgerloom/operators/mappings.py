@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import date_text, json_entries, variant_type
+from ledgerloom.functions.columns import date_text, explode_entries, json_entries, variant_type
 from ledgerloom.operators.responses import render_object
 from ledgerloom.operators.store import STORE_KEY
 
@@ -29,7 +29,7 @@ def entry_mapped(e: Column) -> Column:
     kind = variant_type(v)
     empty = (
         (kind == "VOID")
-        | ((kind == "STRING") & (e["raw"] == ""))
+        | ((kind == "STRING") & (_vget(v, "string") == ""))
         | ((kind == "ARRAY") & (F.size(_vget(v, "array<variant>")) == 0))
         | ((kind == "OBJECT") & (F.to_json(v) == "{}"))
         | ((kind == "BOOLEAN") & (F.to_json(v) == "false"))
@@ -47,7 +47,7 @@ def entry_tags(e: Column) -> Column:
         F.filter(items, lambda x: variant_type(x) == "STRING"), lambda x: _vget(x, "string")
     )
     return (
-        F.when((kind == "STRING") & (e["raw"] != ""), F.array(_vget(v, "string")))
+        F.when((kind == "STRING") & (_vget(v, "string") != ""), F.array(_vget(v, "string")))
         .when(kind == "ARRAY", from_list)
         .otherwise(F.array().cast("array<string>"))
     )
@@ -64,7 +64,7 @@ def parse_assignments(current: DataFrame) -> DataFrame:
     Null, empty, unparseable or non-object mappings give no rows.
     """
     parsed = with_mapping(current.select(*STORE_KEY, "accession", "ai_mapping"))
-    rows = parsed.select(*STORE_KEY, "accession", F.explode("entries").alias("e"))
+    rows = explode_entries(parsed.select(*STORE_KEY, "accession", "entries"))
     return rows.select(
         *STORE_KEY,
         "accession",

@@ -14,10 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: instants are read and bucketed into days in
-# UTC, and JSON objects that repeat a key are valid (the last value wins).
+# UTC, and JSON objects that repeat a key are valid, the last value winning
+# (at the position of the first, as in Python's ``json`` module).
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
