@@ -30,7 +30,7 @@ def decode_stream(messages: DataFrame, out: str, checkpoint: str) -> None:
         decoded = queue.decode_messages(batch).persist()
         write_batch(decoded.filter("valid"), f"{out}/valid", batch_id)
         write_batch(
-            decoded.filter(~F.col("valid")).select("message_id", "receive_count", "reason", "sent_at"),
+            decoded.filter(~F.col("valid")).select("message_id", "receive_count", "valid", "reason", "sent_at"),
             f"{out}/rejects",
             batch_id,
         )
