@@ -34,8 +34,11 @@ for _name in ("derive_fields", "identity_residuals", "apply_mapping", "assigned_
 for _name in ("security_returns_daily", "security_returns_monthly", "high_low_spread", "link_estimates",
               "security_crosswalk", "market_returns", "monthly_fundamentals", "signal_master"):
     JOBS[_name] = getattr(markets, f"{_name}_job")
-for _name in ("route_failures", "reconcile_dead_letters"):
+for _name in ("route_failures", "reconcile_dead_letters", "read_filing_stream", "dedupe_redeliveries",
+              "filing_poller", "progress_counts_stream"):
     JOBS[_name] = getattr(queue_jobs, _name)
+JOBS["work_queue_snapshot"] = planning.work_queue_snapshot
+JOBS["assign_slices"] = planning.assign_slices_job
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
