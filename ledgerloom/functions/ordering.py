@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,11 +66,15 @@ def number_rows(
     """
     n = _partitions(df)
     sort_cols = [F.col(c) for c in by] + [col(o) for o in order]
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    # The input is read by the range sampler and the shuffle, and the
+    # numbered rows by the per-partition counts and the final join: keep
+    # both so neither is computed twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     part = F.spark_partition_id()
     tagged = ranged.withColumn("_part", part).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
