@@ -37,11 +37,15 @@ def apply_mapping(assignments: DataFrame, facts: DataFrame, fields=FIELD_CODES)
     fields the mapping lacks stay null.  The pivot names its field codes, so
     it needs no extra pass to find them.
     """
-    mapped = assignments.filter(F.col("accession").isNotNull())
-    keys = mapped.select(*STORE_KEY, "accession").distinct()
-    pairs = mapped.filter("mapped").select(
-        *STORE_KEY, "accession", "field", F.explode(F.array_distinct("tags")).alias("tag")
+    rows = assignments.filter(F.col("accession").isNotNull()).select(
+        *STORE_KEY,
+        "accession",
+        "field",
+        F.when(F.col("mapped"), F.array_distinct("tags")).alias("tags"),
     )
+    # explode_outer keeps keys whose fields name no tag, so every key gets a
+    # row from this one pass (their field values stay null).
+    pairs = rows.select(*STORE_KEY, "accession", "field", F.explode_outer("tags").alias("tag"))
     values = tag_values(facts)
     joined = pairs.join(
         values,
@@ -52,8 +56,10 @@ def apply_mapping(assignments: DataFrame, facts: DataFrame, fields=FIELD_CODES)
     ).select(*STORE_KEY, "accession", "field", "value")
     per_field = joined.groupBy(*STORE_KEY, "accession", "field").agg(F.sum("value").alias("value"))
     wide = per_field.groupBy(*STORE_KEY, "accession").pivot("field", list(fields)).agg(F.first("value"))
-    out = keys.join(wide, [*STORE_KEY, "accession"], "left")
-    return out.select(*STORE_KEY, "accession", *[F.col(f).cast("double").alias(f) for f in fields])
+    for f in fields:
+        if f not in wide.columns:
+            wide = wide.withColumn(f, F.lit(None).cast("double"))
+    return wide.select(*STORE_KEY, "accession", *[F.col(f).cast("double").alias(f) for f in fields])
 
 
 def _zero_or_null(c: str) -> Column:
@@ -154,3 +160,17 @@ def identity_residuals(rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
         relative.alias("relative"),
         F.coalesce(F.abs(relative) > F.lit(tolerance), F.lit(False)).alias("flagged"),
     )
+
+
+def identity_flag_rates(residuals: DataFrame) -> DataFrame:
+    """Share of filings flagged per identity, store family and report year.
+
+    A monitor of mapping quality: a rising share for one identity points at
+    a field the mapper gets wrong.
+    """
+    return residuals.groupBy("identity", "family", F.year("report_date").alias("report_year")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("flagged").alias("flagged"),
+        (F.count_if("flagged") / F.count(F.lit(1))).alias("flag_rate"),
+        F.expr("percentile_approx(abs(relative), 0.5, 10000)").alias("median_abs_relative"),
+    )

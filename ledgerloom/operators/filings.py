@@ -169,3 +169,26 @@ def limit_companies(items: DataFrame, n: int, order: Sequence[str]) -> DataFrame
     types = {f.name: f.dataType for f in items.schema.fields}
     limit = F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order, bound)])
     return items.filter(key < limit)
+
+
+def filing_lag(filings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Days from report date to filing date, per store family and report year.
+
+    Gives the count, mean, approximate median and 90th percentile and the
+    maximum, which is how long fundamentals take to become public (the lag a
+    point-in-time panel must respect).  Quantiles come from a mergeable
+    sketch, so a year's filings are never gathered in one task.
+    """
+    dated = with_family(filings).filter(
+        F.col("report_date").isNotNull() & F.col("filing_date").isNotNull()
+    ).withColumn("lag_days", F.datediff("filing_date", "report_date"))
+    grouped = dated.groupBy("family", F.year("report_date").alias("report_year")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("lag_days").alias("mean_days"),
+        F.percentile_approx("lag_days", [0.5, 0.9], accuracy).alias("_q"),
+        F.max("lag_days").alias("max_days"),
+    )
+    return grouped.select(
+        "family", "report_year", "n", "mean_days",
+        F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days"), "max_days",
+    )

@@ -184,3 +184,8 @@ def render_review_prompts_job(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "facts"),
         read_table(spark, root, "field_dictionary"),
     )
+
+
+def identity_flag_rates_job(spark: SparkSession, root: str, tolerance: float = 0.01) -> DataFrame:
+    prepare(spark)
+    return accounting.identity_flag_rates(accounting.identity_residuals(current(spark, root), tolerance))

@@ -19,13 +19,21 @@ PRICE_COLUMNS = [
 ]
 
 
-def current_prices(spark: SparkSession, root: str) -> DataFrame:
-    """The price table as an upsert of every load would leave it: one row per (security, day)."""
-    return prices.current_prices(read_table(spark, root, "daily_prices"))
+def current_prices(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The price table as an upsert of every load would leave it: one row per (security, day).
+
+    ``columns`` prunes the scan to what a job needs (the key, load time and
+    close are always kept, since they decide which load wins).
+    """
+    rows = read_table(spark, root, "daily_prices")
+    if columns:
+        keep = ["security_id", "trade_date", "loaded_at", "close"]
+        rows = rows.select(*keep, *[c for c in columns if c not in keep])
+    return prices.current_prices(rows)
 
 
 def daily(spark: SparkSession, root: str) -> DataFrame:
-    return market.security_returns_daily(current_prices(spark, root))
+    return market.security_returns_daily(current_prices(spark, root, ["shares_out"]))
 
 
 def monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +66,7 @@ def high_low_spread_job(spark: SparkSession, root: str, folder: str | None = Non
     """Recompute the monthly spread table in full, write it and return it."""
     prepare(spark)
     folder = folder or run_folder(spark, "high_low_spread")
-    market.high_low_spread(current_prices(spark, root)).write.mode("overwrite").parquet(folder)
+    market.high_low_spread(current_prices(spark, root, ["high", "low"])).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
 

@@ -232,3 +232,10 @@ def current_store_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["QUEUE_COLUMNS"]
+
+
+def filing_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reporting lags of the periodic filings (10-K, 20-F, 10-Q) in the filing histories."""
+    prepare(spark)
+    periodic = all_filings(spark, root).filter(F.col("form_type").isin(*filings.forms_for("all")))
+    return filings.filing_lag(periodic)
