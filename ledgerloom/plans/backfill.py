@@ -13,12 +13,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ledgerloom.operators import accounting, backfill, inference, mappings, progress, queue, store
 from ledgerloom.plans import audit, planning
 from ledgerloom.functions.columns import family_of
-from ledgerloom.schemas import MESSAGES, STORED_FILINGS
+from ledgerloom.schemas import MESSAGES
 from ledgerloom.session import prepare, run_folder
+from ledgerloom.sources import store as store_files
 from ledgerloom.sources.tables import read_table, stream_table
 from ledgerloom.streaming.runner import drain, read_batches, write_batch
 
@@ -75,7 +77,7 @@ def map_filings_job(spark: SparkSession, root: str, folder: str | None = None) -
         answers=logged(spark, root),
         backoff=0.0,
     )
-    rows.write.mode("append").parquet(f"{folder}/store")
+    store_files.write_filings(rows, f"{folder}/store", "map")
     results.write.mode("overwrite").parquet(f"{folder}/results")
     return spark.read.parquet(f"{folder}/results")
 
@@ -109,7 +111,11 @@ def review_mappings_job(spark: SparkSession, root: str, folder: str | None = Non
 def store_with(spark: SparkSession, root: str, new_rows: str) -> DataFrame:
     """The filing store as the input table plus the rows a run has appended."""
     base = read_table(spark, root, "stored_filings")
-    added = spark.read.schema(STORED_FILINGS).parquet(new_rows)
+    try:
+        added = store_files.read_filings(spark, new_rows)
+        added.schema
+    except AnalysisException:
+        return base
     return base.unionByName(added)
 
 
@@ -139,11 +145,12 @@ def backfill_run(spark: SparkSession, root: str, workers: int = 2, remote: int =
         answers=logged(spark, root),
         backoff=0.0,
     )
-    rows.write.mode("append").parquet(f"{folder}/store")
+    store_files.write_filings(rows, f"{folder}/store", "backfill")
     results.write.mode("overwrite").parquet(f"{folder}/results")
     saved = spark.read.parquet(f"{folder}/results")
     current = store.current_store(store_with(spark, root, f"{folder}/store"))
-    fresh = current.join(spark.read.parquet(f"{folder}/store").select(*store.STORE_KEY).distinct(), store.STORE_KEY, "left_semi")
+    written = store_files.read_filings(spark, f"{folder}/store").select(*store.STORE_KEY).distinct()
+    fresh = current.join(written, store.STORE_KEY, "left_semi")
     reviews = backfill.review_mappings(
         spark, fresh, accounting.derive_fields(fresh), read_table(spark, root, "facts"),
         read_table(spark, root, "field_dictionary"), replay_backends(), f"{folder}/responses",
@@ -170,7 +177,6 @@ def drain_filing_queue(spark: SparkSession, root: str, max_receive: int = 3, fol
     folder = folder or run_folder(spark, "drain")
     retry_dir = f"{folder}/retries"
     spark.createDataFrame([], MESSAGES).write.mode("overwrite").parquet(f"{retry_dir}/seed")
-    spark.createDataFrame([], STORED_FILINGS).write.mode("overwrite").parquet(f"{folder}/store")
     facts = read_table(spark, root, "facts")
     dictionary = read_table(spark, root, "field_dictionary")
     answers = logged(spark, root)
@@ -185,7 +191,7 @@ def drain_filing_queue(spark: SparkSession, root: str, max_receive: int = 3, fol
             spark, items, current, facts, dictionary, replay_backends(), f"{folder}/responses",
             RUN_TIME, answers=answers, backoff=0.0,
         )
-        rows.write.mode("append").parquet(f"{folder}/store")
+        store_files.write_filings(rows, f"{folder}/store", f"batch-{batch_id}")
         outcomes = items.join(results, ["cik", "ticker", "form_type", "accession_number", "family", "report_date"])
         outcomes = outcomes.dropDuplicates(["message_id", "receive_count"])
         routed = queue.route_outcomes(outcomes, max_receive)
