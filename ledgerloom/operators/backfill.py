@@ -35,9 +35,19 @@ def field_catalog(dictionary: DataFrame) -> str:
     return "\n".join(f"- {r['field']}: {r['definition']}" for r in rows)
 
 
+def facts_of(facts: DataFrame, filings: DataFrame) -> DataFrame:
+    """The facts of the given filings only.
+
+    A semi-join ahead of every per-filing aggregate, so a micro-batch of a
+    few filings aggregates its own facts instead of the whole table (the
+    planner can also turn it into a runtime filter on the scan).
+    """
+    return facts.join(filings.select("accession_number").distinct(), "accession_number", "left_semi")
+
+
 def mapping_prompts(items: DataFrame, facts: DataFrame, catalog: str) -> DataFrame:
     """One mapping prompt per item, listing the fields and the tags its filing reports."""
-    tags = mappings.available_tags(facts)
+    tags = mappings.available_tags(facts_of(facts, items))
     joined = items.join(tags, "accession_number", "left")
     listed = F.array_join(F.coalesce("available", F.array().cast("array<string>")), "\n")
     prompt = F.concat(
@@ -70,7 +80,7 @@ def mapped_rows(recovered: DataFrame, facts: DataFrame, written_at: dt.datetime)
         mappings.entry_mapped(F.col("e")).alias("mapped"),
         mappings.entry_tags(F.col("e")).alias("tags"),
     )
-    values = accounting.apply_mapping(assignments, facts)
+    values = accounting.apply_mapping(assignments, facts_of(facts, recovered))
     derived = accounting.derive_fields(values)
     residuals = accounting.identity_residuals(values).groupBy(*STORE_KEY).agg(
         F.to_json(F.map_from_entries(F.collect_list(F.struct("identity", "residual")))).alias("anchor_residuals")

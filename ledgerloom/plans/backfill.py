@@ -193,14 +193,13 @@ def drain_filing_queue(spark: SparkSession, root: str, max_receive: int = 3, fol
         )
         store_files.write_filings(rows, f"{folder}/store", f"batch-{batch_id}")
         outcomes = items.join(results, ["cik", "ticker", "form_type", "accession_number", "family", "report_date"])
-        outcomes = outcomes.dropDuplicates(["message_id", "receive_count"])
-        routed = queue.route_outcomes(outcomes, max_receive)
-        write_batch(outcomes, f"{folder}/outcomes", batch_id)
-        retry = batch.join(routed["retry"].select("message_id", "receive_count"), "message_id", "left_semi")
-        retry = retry.withColumn("receive_count", F.col("receive_count") + 1)
-        write_batch(retry, f"{retry_dir}/from", batch_id)
+        write_batch(outcomes.dropDuplicates(["message_id", "receive_count"]), f"{folder}/outcomes", batch_id)
+        saved = spark.read.parquet(f"{folder}/outcomes/batch={batch_id}")
+        routed = queue.route_outcomes(saved, max_receive)
+        retry = batch.join(routed["retry"].select("message_id", "receive_count"), ["message_id", "receive_count"], "left_semi")
+        write_batch(retry.withColumn("receive_count", F.col("receive_count") + 1), f"{retry_dir}/from", batch_id)
         write_batch(routed["dead"], f"{folder}/dead", batch_id)
-        progress.append_progress(progress.progress_lines(outcomes, RUN_TIME.replace(tzinfo=None), "queue"), f"{folder}/progress")
+        progress.append_progress(progress.progress_lines(saved, RUN_TIME.replace(tzinfo=None), "queue"), f"{folder}/progress")
         decoded.unpersist()
 
     source = stream_table(spark, root, "messages").unionByName(
