@@ -172,5 +172,4 @@ def identity_flag_rates(residuals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if("flagged").alias("flagged"),
         (F.count_if("flagged") / F.count(F.lit(1))).alias("flag_rate"),
-        F.expr("percentile_approx(abs(relative), 0.5, 10000)").alias("median_abs_relative"),
     )

@@ -12,6 +12,7 @@ from ledgerloom.operators import accounting, mappings, responses, store
 from ledgerloom.plans.planning import all_filings, companies
 from ledgerloom.session import prepare, run_folder
 from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.versions import publish
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
@@ -81,18 +82,17 @@ PANEL_OUTPUT = [
 ]
 
 
-def write_panels(merged: DataFrame, folder: str) -> None:
-    """Write each family's panel to its own folder, replacing any earlier output (full recompute)."""
-    for family in ("annual", "quarterly"):
-        merged.filter(F.col("family") == family).write.mode("overwrite").parquet(f"{folder}/{family}")
+def write_panels(merged: DataFrame, folder: str) -> list[str]:
+    """Publish each family's panel as a new version of its own output (full recompute)."""
+    return [publish(merged.filter(F.col("family") == family), f"{folder}/{family}") for family in ("annual", "quarterly")]
 
 
 def filings_aggregator(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Recompute both fundamentals panels from the store, write them and return them read back."""
     prepare(spark)
     folder = folder or run_folder(spark, "panels")
-    write_panels(panels(spark, root), folder)
-    out = spark.read.parquet(f"{folder}/annual").unionByName(spark.read.parquet(f"{folder}/quarterly"))
+    annual, quarterly = write_panels(panels(spark, root), folder)
+    out = spark.read.parquet(annual).unionByName(spark.read.parquet(quarterly))
     return out.select(*PANEL_OUTPUT)
 
 
@@ -136,7 +136,7 @@ def gate_reflections_job(spark: SparkSession, root: str, report: str | None = No
     """Gate the reviews and write the share of rejected ones as a one-row report."""
     prepare(spark)
     out = gated(spark, root).select("request_id", "accession_number", "text", "accepted")
-    responses.reject_rate(out).write.mode("overwrite").json(report or run_folder(spark, "review_gate"))
+    responses.reject_rate(out).write.mode("append").json(report or run_folder(spark, "review_gate"))
     return out
 
 
@@ -156,10 +156,9 @@ def insights(spark: SparkSession, root: str, now: dt.datetime) -> DataFrame:
 
 
 def write_insights(docs: DataFrame, folder: str) -> dict:
-    """Store one document per (cik, accession); a failed write is reported, never raised."""
+    """Store one document per (cik, accession) as a new version; a failed write is reported, never raised."""
     try:
-        docs.write.mode("overwrite").parquet(folder)
-        return {"written": True, "error": None}
+        return {"written": True, "error": None, "path": publish(docs, folder)}
     except Exception as exc:  # the filing itself is already stored; the document is optional
         return {"written": False, "error": f"{type(exc).__name__}: {exc}"[:500]}
 
@@ -172,7 +171,7 @@ def render_insights_job(
     status = write_insights(insights(spark, root, now), folder)
     if not status["written"]:
         raise RuntimeError(json.dumps(status))
-    return spark.read.parquet(folder)
+    return spark.read.parquet(status["path"])
 
 
 def render_review_prompts_job(spark: SparkSession, root: str) -> DataFrame:

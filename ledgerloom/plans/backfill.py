@@ -78,7 +78,7 @@ def map_filings_job(spark: SparkSession, root: str, folder: str | None = None) -
         backoff=0.0,
     )
     store_files.write_filings(rows, f"{folder}/store", "map")
-    results.write.mode("overwrite").parquet(f"{folder}/results")
+    results.write.mode("errorifexists").parquet(f"{folder}/results")
     return spark.read.parquet(f"{folder}/results")
 
 
@@ -98,7 +98,7 @@ def review_mappings_job(spark: SparkSession, root: str, folder: str | None = Non
         answers=logged(spark, root),
         backoff=0.0,
     )
-    reviews.write.mode("overwrite").parquet(f"{folder}/reviews")
+    reviews.write.mode("errorifexists").parquet(f"{folder}/reviews")
     saved = spark.read.parquet(f"{folder}/reviews")
     docs = mappings.render_insights(
         saved, current, audit.filing_forms(spark, root), planning.companies(spark, root),
@@ -146,7 +146,7 @@ def backfill_run(spark: SparkSession, root: str, workers: int = 2, remote: int =
         backoff=0.0,
     )
     store_files.write_filings(rows, f"{folder}/store", "backfill")
-    results.write.mode("overwrite").parquet(f"{folder}/results")
+    results.write.mode("errorifexists").parquet(f"{folder}/results")
     saved = spark.read.parquet(f"{folder}/results")
     current = store.current_store(store_with(spark, root, f"{folder}/store"))
     written = store_files.read_filings(spark, f"{folder}/store").select(*store.STORE_KEY).distinct()
@@ -156,7 +156,7 @@ def backfill_run(spark: SparkSession, root: str, workers: int = 2, remote: int =
         read_table(spark, root, "field_dictionary"), replay_backends(), f"{folder}/responses",
         answers=logged(spark, root), backoff=0.0,
     )
-    reviews.write.mode("overwrite").parquet(f"{folder}/reviews")
+    reviews.write.mode("errorifexists").parquet(f"{folder}/reviews")
     progress.append_progress(progress.progress_lines(saved, RUN_TIME.replace(tzinfo=None), "backfill"), f"{folder}/progress")
     log = spark.read.schema(", ".join(f"{c} string" for c in progress.PROGRESS_COLUMNS)).json(f"{folder}/progress")
     return progress.run_summary(log)
@@ -176,7 +176,7 @@ def drain_filing_queue(spark: SparkSession, root: str, max_receive: int = 3, fol
     prepare(spark)
     folder = folder or run_folder(spark, "drain")
     retry_dir = f"{folder}/retries"
-    spark.createDataFrame([], MESSAGES).write.mode("overwrite").parquet(f"{retry_dir}/seed")
+    spark.createDataFrame([], MESSAGES).write.mode("errorifexists").parquet(f"{retry_dir}/seed")
     facts = read_table(spark, root, "facts")
     dictionary = read_table(spark, root, "field_dictionary")
     answers = logged(spark, root)
@@ -191,7 +191,7 @@ def drain_filing_queue(spark: SparkSession, root: str, max_receive: int = 3, fol
             spark, items, current, facts, dictionary, replay_backends(), f"{folder}/responses",
             RUN_TIME, answers=answers, backoff=0.0,
         )
-        store_files.write_filings(rows, f"{folder}/store", f"batch-{batch_id}")
+        store_files.write_filings(rows, f"{folder}/store", f"batch-{batch_id}", replace=True)
         outcomes = items.join(results, ["cik", "ticker", "form_type", "accession_number", "family", "report_date"])
         write_batch(outcomes.dropDuplicates(["message_id", "receive_count"]), f"{folder}/outcomes", batch_id)
         saved = spark.read.parquet(f"{folder}/outcomes/batch={batch_id}")

@@ -13,6 +13,7 @@ from ledgerloom.plans.audit import panels
 from ledgerloom.plans.planning import companies
 from ledgerloom.session import prepare, run_folder
 from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.versions import current_version, publish, read_current
 
 PRICE_COLUMNS = [
     "security_id", "trade_date", "ticker", "high", "low", "close", "volume", "shares_out", "loaded_at",
@@ -56,18 +57,16 @@ def market_returns_job(spark: SparkSession, root: str, folder: str | None = None
     folder = folder or run_folder(spark, "market_returns")
     d = daily(spark, root).cache()
     out = market.market_returns(d, market.security_returns_monthly(d))
-    for freq in ("daily", "monthly"):
-        out.filter(F.col("freq") == freq).write.mode("overwrite").parquet(f"{folder}/{freq}")
+    paths = [publish(out.filter(F.col("freq") == freq), f"{folder}/{freq}") for freq in ("daily", "monthly")]
     d.unpersist()
-    return spark.read.parquet(f"{folder}/daily").unionByName(spark.read.parquet(f"{folder}/monthly"))
+    return spark.read.parquet(paths[0]).unionByName(spark.read.parquet(paths[1]))
 
 
 def high_low_spread_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Recompute the monthly spread table in full, write it and return it."""
     prepare(spark)
     folder = folder or run_folder(spark, "high_low_spread")
-    market.high_low_spread(current_prices(spark, root, ["high", "low"])).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    return spark.read.parquet(publish(market.high_low_spread(current_prices(spark, root, ["high", "low"])), folder))
 
 
 def size_breakpoints_approx_job(spark: SparkSession, root: str) -> DataFrame:
@@ -79,19 +78,15 @@ def security_crosswalk_job(spark: SparkSession, root: str, folder: str | None =
     """Recompute the crosswalk in full (the first job of a nightly chain), write and return it."""
     prepare(spark)
     folder = folder or run_folder(spark, "security_crosswalk")
-    linking.security_crosswalk(read_table(spark, root, "securities"), companies(spark, root)).write.mode(
-        "overwrite"
-    ).parquet(folder)
-    return spark.read.parquet(folder)
+    crosswalk = linking.security_crosswalk(read_table(spark, root, "securities"), companies(spark, root))
+    return spark.read.parquet(publish(crosswalk, folder))
 
 
 def link_estimates_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     prepare(spark)
     folder = folder or run_folder(spark, "link_estimates")
-    linking.link_estimates(read_table(spark, root, "estimates"), read_table(spark, root, "securities")).write.mode(
-        "overwrite"
-    ).parquet(folder)
-    return spark.read.parquet(folder)
+    links = linking.link_estimates(read_table(spark, root, "estimates"), read_table(spark, root, "securities"))
+    return spark.read.parquet(publish(links, folder))
 
 
 def annual_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -112,8 +107,7 @@ def signal_master_job(spark: SparkSession, root: str, folder: str | None = None)
     prepare(spark)
     folder = folder or run_folder(spark, "signal_master")
     master = linking.signal_master(daily(spark, root), read_table(spark, root, "securities"), fundamentals(spark, root))
-    master.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    return spark.read.parquet(publish(master, folder))
 
 
 def size_value_factors_job(spark: SparkSession, root: str) -> DataFrame:
@@ -146,36 +140,23 @@ def price_upsert_run(
 ) -> str:
     """One incremental run of the daily-price job.
 
-    Reads the job's own prior output from the ``output`` folder, selects the
-    source window to recompute, upserts it and writes the new output as the
-    next version under ``output``, then points ``output/current`` at it by
-    writing a new version folder; the prior version stays readable until the
+    Reads the job's own prior output (the newest version under ``output``),
+    selects the source window to recompute, upserts it and publishes the
+    result as the next version; the prior version stays in force until the
     new one is complete, so a failed run leaves the table as it was.
     Returns the folder of the new version.
     """
     prepare(spark)
-    current = latest_version(spark, output)
-    prior = read_output(spark, current) if current else None
+    prior = read_current(spark, output)
     fresh = prices.incremental_window(source, prior, as_of, overlap_days, force)
     merged = prices.upsert(None if force else prior, fresh.select(*PRICE_COLUMNS))
-    version = next_version(current, output)
-    merged.write.mode("overwrite").parquet(version)
-    spark.createDataFrame([(version,)], "path string").write.mode("overwrite").json(f"{output}/_current")
-    return version
+    return publish(merged, output)
 
 
 def latest_version(spark: SparkSession, output: str) -> str | None:
     """The folder of the newest complete version of a job's output."""
-    try:
-        row = spark.read.schema("path string").json(f"{output}/_current").first()
-    except AnalysisException:
-        return None
-    return row["path"] if row else None
-
-
-def next_version(current: str | None, output: str) -> str:
-    n = int(current.rsplit("v", 1)[1]) + 1 if current else 1
-    return f"{output}/v{n:06d}"
+    latest = current_version(spark, output)
+    return latest[1] if latest else None
 
 
 def read_shards(spark: SparkSession, pattern: str) -> DataFrame | None:
@@ -195,5 +176,4 @@ def merge_price_shards_run(spark: SparkSession, shard_pattern: str, prior: str |
     if shards is None:
         raise FileNotFoundError(f"no shard output matches {shard_pattern}")
     merged = prices.merge_shards(shards, prior_df)
-    merged.write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    return spark.read.parquet(publish(merged, output))

@@ -31,7 +31,7 @@ def companies(spark: SparkSession, root: str, rejects: str | None = None) -> Dat
     """The cleaned universe; rejected rows are written to ``rejects`` when given."""
     raw = read_table(spark, root, "companies")
     if rejects:
-        universe.rejected_companies(raw).write.mode("overwrite").parquet(rejects)
+        universe.rejected_companies(raw).write.mode("errorifexists").parquet(rejects)
     return universe.normalize_companies(raw)
 
 
@@ -152,8 +152,8 @@ def work_queue_snapshot(
     path = location or f"{run_folder(spark, 'work_queue')}/queue"
     saved = None if rescan else load_queue(spark, path)
     if saved is None:
-        folder = path.rstrip("/") + "_rejects"
-        save_queue(with_positions(pending_scan(spark, root, rejects=folder, **params)), path)
+        rejects = run_folder(spark, "company_rejects")
+        save_queue(with_positions(pending_scan(spark, root, rejects=rejects, **params)), path)
         saved = load_queue(spark, path)
     return saved.select(
         "position", "cik", "ticker", "sic", "form_type", "accession_number", "report_date", "family", "rank"

@@ -36,14 +36,14 @@ def route_failures(spark: SparkSession, root: str, max_receive: int = 3, folder:
     folder = folder or run_folder(spark, "route_failures")
     messages = read_table(spark, root, "messages")
     history = queue.delivery_history(messages, max_receive)
-    history.write.mode("overwrite").parquet(f"{folder}/history")
+    history.write.mode("errorifexists").parquet(f"{folder}/history")
     saved = spark.read.parquet(f"{folder}/history")
     latest = keep_last(messages, ["message_id"], ["receive_count", "sent_at"])
     routed = latest.join(saved.select("message_id", "dead", "retried"), "message_id")
-    routed.filter("dead").drop("dead", "retried").write.mode("overwrite").parquet(f"{folder}/dead")
+    routed.filter("dead").drop("dead", "retried").write.mode("errorifexists").parquet(f"{folder}/dead")
     routed.filter(F.col("retried") & ~F.col("dead")).select(
         "message_id", "body", "sent_at", (F.col("receive_count") + 1).alias("receive_count"), "queue"
-    ).write.mode("overwrite").parquet(f"{folder}/input/retry-batch-0")
+    ).write.mode("errorifexists").parquet(f"{folder}/input/retry-batch-0")
     return saved
 
 
@@ -76,9 +76,9 @@ def filing_poller(spark: SparkSession, root: str, folder: str | None = None, **p
         manifest(spark, root),
         **params,
     )
-    items.write.mode("overwrite").parquet(f"{folder}/items")
+    items.write.mode("errorifexists").parquet(f"{folder}/items")
     sent = spark.read.parquet(f"{folder}/items")
-    queue.message_body(sent).select("body").write.mode("overwrite").text(f"{folder}/queue")
+    queue.message_body(sent).select("body").write.mode("errorifexists").text(f"{folder}/queue")
     return sent
 
 

@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.store import current_store
 from ledgerloom.schemas import STORED_FILINGS
+from ledgerloom.sources.versions import publish
 
 
-def write_filings(rows: DataFrame, root: str, run_id: str) -> str:
-    """Append store rows under ``root/run=<run_id>``, partitioned by family and report year."""
+def write_filings(rows: DataFrame, root: str, run_id: str, replace: bool = False) -> str:
+    """Add store rows under ``root/run=<run_id>``, partitioned by family and report year.
+
+    A run id is written once; ``replace`` lets a stream re-run of the same
+    micro-batch (whose run id is the batch id) rewrite its own folder.
+    """
     path = f"{root.rstrip('/')}/run={run_id}"
-    rows.withColumn("report_year", F.year("report_date")).write.mode("overwrite").partitionBy(
-        "family", "report_year"
-    ).parquet(path)
+    rows.withColumn("report_year", F.year("report_date")).write.mode(
+        "overwrite" if replace else "errorifexists"
+    ).partitionBy("family", "report_year").parquet(path)
     return path
 
 
@@ -33,8 +38,6 @@ def read_filings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, root: str, target: str) -> str:
-    """Write the current version of every key to ``target`` (a new folder) and return it."""
-    current_store(read_filings(spark, root)).withColumn("report_year", F.year("report_date")).write.mode(
-        "overwrite"
-    ).partitionBy("family", "report_year").parquet(target)
-    return target
+    """Publish the current version of every key as a new version of ``target``; returns its folder."""
+    current = current_store(read_filings(spark, root)).withColumn("report_year", F.year("report_date"))
+    return publish(current, target, ("family", "report_year"))

@@ -37,7 +37,7 @@ for _name in ("security_returns_daily", "security_returns_monthly", "high_low_sp
 for _name in ("route_failures", "reconcile_dead_letters", "read_filing_stream", "dedupe_redeliveries",
               "filing_poller", "progress_counts_stream"):
     JOBS[_name] = getattr(queue_jobs, _name)
-JOBS["identity_flag_rates"] = lambda spark, root: audit.identity_flag_rates_job(spark, root).drop("median_abs_relative")
+JOBS["identity_flag_rates"] = audit.identity_flag_rates_job
 JOBS["work_queue_snapshot"] = planning.work_queue_snapshot
 JOBS["assign_slices"] = planning.assign_slices_job
 

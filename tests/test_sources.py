@@ -68,3 +68,16 @@ def test_queue_round_trip(spark, scratch):
     assert back.select(*cols).exceptAll(scan.select(*cols)).count() == 0
     assert back.count() == scan.count()
     assert load_queue(spark, os.path.join(scratch, "missing")) is None
+
+
+def test_work_queue_snapshot_reuses_the_saved_queue(spark, scratch):
+    from ledgerloom.plans.planning import work_queue_snapshot
+
+    location = os.path.join(scratch, "queue")
+    first = work_queue_snapshot(spark, data_dir("sf0.01"), location=location)
+    rows = first.collect()
+    again = work_queue_snapshot(spark, data_dir("sf0.001"), location=location).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+    rebuilt = work_queue_snapshot(spark, data_dir("sf0.001"), location=location, rescan=True)
+    assert rebuilt.count() != len(rows)
+    assert sorted(r.position for r in rebuilt.collect()) == list(range(rebuilt.count()))
