@@ -1,8 +1,9 @@
 """Order-dependent helpers that hold up under skewed keys.
 
-``keep_last`` picks one row per key with a hash aggregate, so every map task
-collapses its copies of a key before the shuffle and a key holding a third of
-all rows never lands whole in one task.  ``number_rows`` numbers rows in a
+``keep_last`` picks one row per key as a two-phase group limit (partial
+before the shuffle, final after it), so every map task collapses its copies
+of a key before the shuffle and a key holding a third of all rows never
+lands whole in one task.  ``number_rows`` numbers rows in a
 total order (optionally restarting per key) from a range-partitioned sort:
 range partitioning splits a hot key across tasks, and the only data that
 meets in one place is one count per partition.
@@ -15,10 +16,21 @@ from collections.abc import Mapping, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.functions.columns import col
 
 
+def _orderable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _orderable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    return True
+
+
 def keep_last(
     df: DataFrame,
     key: Sequence[str],
@@ -30,18 +42,28 @@ def keep_last(
     ``order`` is compared left to right with nulls lowest; the remaining
     columns break any tie, so the choice is deterministic and exact copies
     count as one row.  Unlike ``dropDuplicates`` it never keeps an arbitrary
-    row.  ``extra`` maps names to aggregates over the whole group (such as a
-    version count), added as columns after the row's own.
+    row.
+
+    Planned as ``row_number() = 1``, which Spark runs as a partial group
+    limit before the shuffle and a final one after it: every map task keeps
+    only its best row per key, so a key holding a large share of the rows
+    never arrives whole in one task.  ``extra`` maps names to aggregates
+    over the whole group (such as a version count); with it the choice is a
+    hash-partitioned aggregate of ``max(struct(order, row))`` instead, which
+    also combines map-side.
     """
-    extra = dict(extra or {})
-    ranked = F.struct(
-        *[col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(c) for c in df.columns]).alias("_row"),
-    )
-    out = df.groupBy(*key).agg(
-        F.max(ranked).alias("_best"), *[agg.alias(name) for name, agg in extra.items()]
-    )
-    return out.select("_best._row.*", *extra)
+    if extra:
+        ranked = F.struct(
+            *[col(o).alias(f"_o{i}") for i, o in enumerate(order)],
+            F.struct(*[F.col(c) for c in df.columns]).alias("_row"),
+        )
+        out = df.groupBy(*key).agg(
+            F.max(ranked).alias("_best"), *[agg.alias(name) for name, agg in extra.items()]
+        )
+        return out.select("_best._row.*", *extra)
+    ties = [F.col(f.name).desc_nulls_last() for f in df.schema.fields if f.name not in key and _orderable(f.dataType)]
+    w = Window.partitionBy(*key).orderBy(*[col(o).desc_nulls_last() for o in order], *ties)
+    return df.withColumn("_keep_rank", F.row_number().over(w)).filter(F.col("_keep_rank") == 1).drop("_keep_rank")
 
 
 def _partitions(df: DataFrame) -> int:
