@@ -81,7 +81,11 @@ def variant_type(v: Column) -> Column:
 
 
 def json_entries(text: Column | str) -> Column:
-    """The top-level entries of a JSON object, as ``array<struct<key, value>>`` of variants.
+    """The top-level entries of a JSON object, as ``array<struct<key, value, kind>>``.
+
+    ``value`` is a variant and ``kind`` its top-level JSON type (``OBJECT``,
+    ``ARRAY``, ``STRING``, ``BOOLEAN``, ``VOID`` or a number type such as
+    ``BIGINT``, ``DECIMAL`` or ``DOUBLE``), computed once per entry.
 
     Keys keep the order of their first appearance and a repeated key takes
     its last value, as Python's ``json`` module does; this relies on the
@@ -93,7 +97,11 @@ def json_entries(text: Column | str) -> Column:
     t = col(text)
     is_object = strict_json(t) & F.regexp_like(t, F.lit(r"^\s*\{"))
     parsed = F.map_from_entries(F.map_entries(F.from_json(t, "map<string,variant>")))
-    return F.when(is_object, F.map_entries(parsed))
+    typed = F.transform(
+        F.map_entries(parsed),
+        lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value"), variant_type(e["value"]).alias("kind")),
+    )
+    return F.when(is_object, typed)
 
 
 def explode_entries(df, column: str = "entries", name: str = "e"):

@@ -26,7 +26,7 @@ def _vget(v: Column, typ: str) -> Column:
 def entry_mapped(e: Column) -> Column:
     """False for null, empty text, an empty list or object, 0 and false; true otherwise."""
     v = e["value"]
-    kind = variant_type(v)
+    kind = e["kind"]
     empty = (
         (kind == "VOID")
         | ((kind == "STRING") & (_vget(v, "string") == ""))
@@ -41,7 +41,7 @@ def entry_mapped(e: Column) -> Column:
 def entry_tags(e: Column) -> Column:
     """The tags an entry names: a non-empty text, or the text elements of a list in order."""
     v = e["value"]
-    kind = variant_type(v)
+    kind = e["kind"]
     items = _vget(v, "array<variant>")
     from_list = F.transform(
         F.filter(items, lambda x: variant_type(x) == "STRING"), lambda x: _vget(x, "string")
