@@ -38,6 +38,9 @@ for _name in ("route_failures", "reconcile_dead_letters", "read_filing_stream",
               "filing_poller", "progress_counts_stream"):
     JOBS[_name] = getattr(queue_jobs, _name)
 JOBS["identity_flag_rates"] = audit.identity_flag_rates_job
+JOBS["assemble_completions"] = audit.assemble_completions_job
+JOBS["split_reasoning"] = audit.split_reasoning_job
+JOBS["gate_reflections"] = audit.gate_reflections_job
 JOBS["work_queue_snapshot"] = planning.work_queue_snapshot
 JOBS["assign_slices"] = planning.assign_slices_job
 
