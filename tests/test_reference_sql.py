@@ -39,6 +39,8 @@ for _name in ("route_failures", "reconcile_dead_letters", "read_filing_stream",
     JOBS[_name] = getattr(queue_jobs, _name)
 JOBS["identity_flag_rates"] = audit.identity_flag_rates_job
 JOBS["assemble_completions"] = audit.assemble_completions_job
+JOBS["filings_aggregator"] = audit.filings_aggregator
+JOBS["size_value_factors"] = markets.size_value_factors_job
 JOBS["split_reasoning"] = audit.split_reasoning_job
 JOBS["gate_reflections"] = audit.gate_reflections_job
 JOBS["work_queue_snapshot"] = planning.work_queue_snapshot
