@@ -199,3 +199,17 @@ def test_render_insights_header(spark):
         "# Mapping reflection: AA 10-K 2024-12-31\n\n- cik: 0000000001\n- accession: acc-1\n"
         "- timestamp: 2027-01-02T03:04:05+00:00\n- xbrl_facts: 2\n- residuals: {\"b\": 1.5, \"a\": -2}\n\n---\n\n## Notes\nfine"
     )
+
+
+def test_review_prompts_cover_every_mapped_key(spark):
+    import os
+
+    from ledgerloom.plans import audit
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    prompts = audit.render_review_prompts_job(spark, root)
+    defs = audit.relevant_definitions_job(spark, root)
+    keys = defs.select("family", "cik", "report_date").distinct()
+    assert prompts.count() == keys.count()
+    one = prompts.join(defs, ["family", "cik", "report_date"]).first()
+    assert one.definition in one.prompt and "## Assumptions" in one.prompt and "## Improvements" in one.prompt
