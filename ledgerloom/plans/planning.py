@@ -18,7 +18,7 @@ from ledgerloom.functions.columns import norm_cik
 from ledgerloom.functions.ordering import number_rows
 from ledgerloom.operators import changes, filings, store, universe
 from ledgerloom.session import prepare, run_folder
-from ledgerloom.sources.queue import QUEUE_COLUMNS, load_queue, save_queue
+from ledgerloom.sources.queue import load_queue, save_queue
 from ledgerloom.sources.tables import read_table
 
 SCAN_COLUMNS = [
@@ -231,8 +231,6 @@ def current_store_job(spark: SparkSession, root: str) -> DataFrame:
     return store.current_store(read_table(spark, root, "stored_filings"))
 
 
-__all__ = ["QUEUE_COLUMNS"]
-
 
 def filing_lag_job(spark: SparkSession, root: str) -> DataFrame:
     """Reporting lags of the periodic filings (10-K, 20-F, 10-Q) in the filing histories."""

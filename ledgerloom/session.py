@@ -8,9 +8,11 @@ without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: instants are read and bucketed into days in
@@ -24,9 +26,15 @@ SESSION_CONF = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the package's session settings and return the session."""
+    """Apply the package's session settings and return the session.
+
+    Also ships the package's own functions with the tasks that run them
+    (the model step, keyed state, footer reads): they are pickled by value,
+    so executors need no installed copy of the package.
+    """
     for key, value in SESSION_CONF.items():
         spark.conf.set(key, value)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
 
 
