@@ -132,7 +132,7 @@ def map_filings(
     (logged answers, for a replaying backend) are joined onto the prompts.
     Results carry status ``ok``, ``skipped`` or ``error`` and the error text.
     """
-    classified = changes.classify_changes(items, manifest, reprocess, skip)
+    classified = changes.classify_changes(items, manifest, reprocess, skip).persist()
     todo = classified.filter("process")
     route = [F.min("backend").alias("backend")] if "backend" in todo.columns else []
     filings = todo.groupBy(*FILING_KEY).agg(*route) if route else todo.select(*FILING_KEY).distinct()

@@ -20,6 +20,7 @@ from ledgerloom.plans import audit, planning
 from ledgerloom.functions.columns import family_of
 from ledgerloom.schemas import MESSAGES
 from ledgerloom.session import prepare, run_folder
+from ledgerloom.sources import facts as facts_layout
 from ledgerloom.sources import store as store_files
 from ledgerloom.sources.tables import read_table, stream_table
 from ledgerloom.streaming.runner import drain, read_batches, write_batch
@@ -32,8 +33,17 @@ def replay_backends() -> dict[str, Callable]:
     return {"local": inference.ReplayBackend("replay-local"), "remote": inference.ReplayBackend("replay-remote")}
 
 
-def logged(spark: SparkSession, root: str) -> DataFrame:
-    return inference.logged_answers(audit.answers(spark, root))
+def logged(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Logged answers per (accession, kind); written once under ``folder`` when given and read back.
+
+    Materialising them keeps a long job (a stream of micro-batches, a
+    backfill with a review pass) from reassembling the chunks at every use.
+    """
+    answers = inference.logged_answers(audit.answers(spark, root))
+    if folder is None:
+        return answers
+    answers.write.mode("errorifexists").parquet(f"{folder}/logged_answers")
+    return spark.read.parquet(f"{folder}/logged_answers")
 
 
 def infer_job(spark: SparkSession, root: str, remote_share: int = 2, backoff: float = 0.0) -> DataFrame:
@@ -128,6 +138,7 @@ def backfill_run(spark: SparkSession, root: str, workers: int = 2, remote: int =
     """
     prepare(spark)
     folder = folder or run_folder(spark, "backfill")
+    answers = logged(spark, root, folder)
     queue_items = planning.work_queue_snapshot(spark, root, location=f"{folder}/queue")
     slices = planning.assign_slices(queue_items, workers, remote)
     items = queue_items.join(slices.select("position", "backend"), "position").select(
@@ -142,7 +153,7 @@ def backfill_run(spark: SparkSession, root: str, workers: int = 2, remote: int =
         replay_backends(),
         f"{folder}/responses",
         RUN_TIME,
-        answers=logged(spark, root),
+        answers=answers,
         backoff=0.0,
     )
     store_files.write_filings(rows, f"{folder}/store", "backfill")
@@ -154,7 +165,7 @@ def backfill_run(spark: SparkSession, root: str, workers: int = 2, remote: int =
     reviews = backfill.review_mappings(
         spark, fresh, accounting.derive_fields(fresh), read_table(spark, root, "facts"),
         read_table(spark, root, "field_dictionary"), replay_backends(), f"{folder}/responses",
-        answers=logged(spark, root), backoff=0.0,
+        answers=answers, backoff=0.0,
     )
     reviews.write.mode("errorifexists").parquet(f"{folder}/reviews")
     progress.append_progress(progress.progress_lines(saved, RUN_TIME.replace(tzinfo=None), "backfill"), f"{folder}/progress")
@@ -162,7 +173,9 @@ def backfill_run(spark: SparkSession, root: str, workers: int = 2, remote: int =
     return progress.run_summary(log)
 
 
-def drain_filing_queue(spark: SparkSession, root: str, max_receive: int = 3, folder: str | None = None) -> DataFrame:
+def drain_filing_queue(
+    spark: SparkSession, root: str, max_receive: int = 3, folder: str | None = None, fact_buckets: int = 32
+) -> DataFrame:
     """The queue consumer: drain the delivery stream until nothing is left to retry.
 
     Each micro-batch decodes its deliveries (rejects to their own table),
@@ -172,14 +185,18 @@ def drain_filing_queue(spark: SparkSession, root: str, max_receive: int = 3, fol
     retries are written back as new input named by the batch id, exhausted
     ones go to the dead-letter table.  The stream is drained again while
     retries are pending.  Returns the outcome of every processed delivery.
+    The facts are first laid out in ``fact_buckets`` filer buckets, so a
+    micro-batch reads only the buckets of its own filers.
     """
     prepare(spark)
     folder = folder or run_folder(spark, "drain")
     retry_dir = f"{folder}/retries"
     spark.createDataFrame([], MESSAGES).write.mode("errorifexists").parquet(f"{retry_dir}/seed")
-    facts = read_table(spark, root, "facts")
+    # Lay the facts out by filer bucket once, so each micro-batch reads only its filers' buckets.
+    facts_layout.write_facts_by_filer(read_table(spark, root, "facts"), f"{folder}/facts", fact_buckets)
+    facts = facts_layout.read_facts_by_filer(spark, f"{folder}/facts")
     dictionary = read_table(spark, root, "field_dictionary")
-    answers = logged(spark, root)
+    answers = logged(spark, root, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = queue.decode_messages(batch).persist()
@@ -187,8 +204,9 @@ def drain_filing_queue(spark: SparkSession, root: str, max_receive: int = 3, fol
         valid = decoded.filter("valid").withColumn("family", family_of("form_type"))
         items = valid.select("message_id", "receive_count", "cik", "ticker", "form_type", "accession_number", "report_date", "family")
         current = store.store_manifest(store_with(spark, root, f"{folder}/store"))
+        batch_facts = facts_layout.facts_for_filings(facts, items, fact_buckets)
         results, rows = backfill.map_filings(
-            spark, items, current, facts, dictionary, replay_backends(), f"{folder}/responses",
+            spark, items, current, batch_facts, dictionary, replay_backends(), f"{folder}/responses",
             RUN_TIME, answers=answers, backoff=0.0,
         )
         store_files.write_filings(rows, f"{folder}/store", f"batch-{batch_id}", replace=True)
