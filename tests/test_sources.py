@@ -81,3 +81,19 @@ def test_work_queue_snapshot_reuses_the_saved_queue(spark, scratch):
     rebuilt = work_queue_snapshot(spark, data_dir("sf0.001"), location=location, rescan=True)
     assert rebuilt.count() != len(rows)
     assert sorted(r.position for r in rebuilt.collect()) == list(range(rebuilt.count()))
+
+
+def test_facts_by_filer_reads_only_the_batch(spark, scratch):
+    from ledgerloom.sources import facts as layout
+
+    root = data_dir("sf0.01")
+    facts = read_table(spark, root, "facts")
+    out = os.path.join(scratch, "facts")
+    layout.write_facts_by_filer(facts, out, 16)
+    laid = layout.read_facts_by_filer(spark, out)
+    batch = facts.select("accession_number", "cik").distinct().orderBy("accession_number").limit(3)
+    got = layout.facts_for_filings(laid, batch, 16)
+    want = facts.join(batch.select("accession_number"), "accession_number", "left_semi")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "filer_bucket" in plan and " IN (" in plan
