@@ -219,10 +219,27 @@ def iso_utc(now: dt.datetime) -> str:
     return now.isoformat() + "+00:00"
 
 
+# One top-level entry of a flat JSON object: quoted key, then a scalar value as written.
+_FLAT_ENTRY = r'"((?:[^"\\]|\\.)*)"\s*:\s*(-?[0-9][0-9.eE+-]*|true|false|null|"(?:[^"\\]|\\.)*")'
+
+
 def residuals_text(c: Column) -> Column:
-    """Residuals JSON re-serialised with ``, `` and ``: ``, or ``n/a`` when empty or unparseable."""
+    """Residuals JSON re-serialised with ``, `` and ``: ``, or ``n/a`` when empty or unparseable.
+
+    A flat object of scalars keeps each value exactly as written (numbers
+    are not reformatted); anything nested falls back to the parsed values.
+    """
     entries = json_entries(c)
-    return F.when(F.size(entries) > 0, render_object(entries, ", ", ": ")).otherwise(F.lit("n/a"))
+    keys = F.regexp_extract_all(c, F.lit(_FLAT_ENTRY), 1)
+    values = F.regexp_extract_all(c, F.lit(_FLAT_ENTRY), 2)
+    flat = (F.size(keys) == F.size(entries)) & ~F.exists(entries, lambda e: e["kind"].isin("OBJECT", "ARRAY"))
+    as_written = F.concat(
+        F.lit("{"),
+        F.array_join(F.zip_with(keys, values, lambda k, v: F.concat(F.lit('"'), k, F.lit('": '), v)), ", "),
+        F.lit("}"),
+    )
+    rendered = F.when(flat, as_written).otherwise(render_object(entries, ", ", ": "))
+    return F.when(F.size(entries) > 0, rendered).otherwise(F.lit("n/a"))
 
 
 def render_insights(
