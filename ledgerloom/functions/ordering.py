@@ -90,7 +90,8 @@ def number_rows(
     sort_cols = [F.col(c) for c in by] + [col(o) for o in order]
     # The input is read by the range sampler and the shuffle, and the
     # numbered rows by the per-partition counts and the final join: keep
-    # both so neither is computed twice.
+    # both so neither is computed twice.  A lost executor's blocks are
+    # recomputed from the (deterministic) lineage.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = source.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     part = F.spark_partition_id()
