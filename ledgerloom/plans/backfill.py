@@ -174,7 +174,12 @@ def backfill_run(spark: SparkSession, root: str, workers: int = 2, remote: int =
 
 
 def drain_filing_queue(
-    spark: SparkSession, root: str, max_receive: int = 3, folder: str | None = None, fact_buckets: int = 32
+    spark: SparkSession,
+    root: str,
+    max_receive: int = 3,
+    folder: str | None = None,
+    fact_buckets: int = 32,
+    files_per_batch: int = 16,
 ) -> DataFrame:
     """The queue consumer: drain the delivery stream until nothing is left to retry.
 
@@ -186,7 +191,8 @@ def drain_filing_queue(
     ones go to the dead-letter table.  The stream is drained again while
     retries are pending.  Returns the outcome of every processed delivery.
     The facts are first laid out in ``fact_buckets`` filer buckets, so a
-    micro-batch reads only the buckets of its own filers.
+    micro-batch reads only the buckets of its own filers; each micro-batch
+    takes at most ``files_per_batch`` new files from each source.
     """
     prepare(spark)
     folder = folder or run_folder(spark, "drain")
@@ -220,9 +226,13 @@ def drain_filing_queue(
         progress.append_progress(progress.progress_lines(saved, RUN_TIME.replace(tzinfo=None), "queue"), f"{folder}/progress")
         decoded.unpersist()
 
-    source = stream_table(spark, root, "messages").unionByName(
-        spark.readStream.schema(MESSAGES).option("recursiveFileLookup", "true").parquet(retry_dir)
+    retries = (
+        spark.readStream.schema(MESSAGES)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(retry_dir)
     )
+    source = stream_table(spark, root, "messages", max_files=files_per_batch).unionByName(retries)
     for _ in range(max_receive + 1):
         before = _retry_count(spark, retry_dir)
         drain(source, handle, f"{folder}/checkpoint")
