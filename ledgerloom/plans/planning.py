@@ -173,6 +173,21 @@ def assign_slices(queue: DataFrame, n: int = 2, remote: int = 0) -> DataFrame:
     )
 
 
+def hash_slices(items: DataFrame, key: list[str], n: int = 2, remote: int = 0) -> DataFrame:
+    """Label items with a worker slice from a hash of ``key``, when queue order does not matter.
+
+    Needs no global numbering (no sort, no shuffle); slices are balanced in
+    expectation rather than to within one item, and an item keeps its slice
+    across runs.
+    """
+    if n < 1 or not 0 <= remote <= n:
+        raise ValueError("need n >= 1 and 0 <= remote <= n")
+    s = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(n)).cast("int")
+    return items.withColumn("slice", s).withColumn(
+        "backend", F.when(F.col("slice") < remote, F.lit("remote")).otherwise(F.lit("local"))
+    )
+
+
 def assign_slices_job(spark: SparkSession, root: str, n: int = 2, remote: int = 0) -> DataFrame:
     return assign_slices(work_queue_snapshot(spark, root), n, remote)
 

@@ -180,3 +180,14 @@ def test_attach_company_repeats_filings_per_universe_row(spark):
                                   "cik string, ticker string, sic string")
     out = sorted(r.ticker for r in filings.attach_company(rows, comps).collect())
     assert out == ["A", "B"]
+
+
+def test_hash_slices_are_stable_and_cover_every_item(spark):
+    from ledgerloom.plans.planning import hash_slices
+
+    items = spark.createDataFrame([(f"a{i}",) for i in range(200)], "accession_number string")
+    first = {r.accession_number: (r.slice, r.backend) for r in hash_slices(items, ["accession_number"], 4, 1).collect()}
+    again = {r.accession_number: (r.slice, r.backend) for r in hash_slices(items.repartition(7), ["accession_number"], 4, 1).collect()}
+    assert first == again and len(first) == 200
+    assert {s for s, _ in first.values()} == {0, 1, 2, 3}
+    assert all((b == "remote") == (s == 0) for s, b in first.values())
