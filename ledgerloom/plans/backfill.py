@@ -179,7 +179,7 @@ def drain_filing_queue(
     max_receive: int = 3,
     folder: str | None = None,
     fact_buckets: int = 32,
-    files_per_batch: int = 16,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """The queue consumer: drain the delivery stream until nothing is left to retry.
 

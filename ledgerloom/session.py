@@ -8,6 +8,7 @@ without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import os
 import sys
 import tempfile
 import uuid
@@ -34,10 +35,27 @@ def prepare(spark: SparkSession) -> SparkSession:
     """
     for key, value in SESSION_CONF.items():
         spark.conf.set(key, value)
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    if not _importable_by_workers():
+        cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
 
 
+def _importable_by_workers() -> bool:
+    """Whether Python workers can import the package themselves.
+
+    True when it is installed (under a ``site-packages`` folder) or its
+    folder is on ``PYTHONPATH`` or is the working folder, which workers
+    inherit; otherwise its functions must travel with the tasks.
+    """
+    package_dir = os.path.dirname(os.path.abspath(sys.modules[__package__].__file__))
+    root = os.path.dirname(package_dir)
+    if "site-packages" in package_dir.split(os.sep):
+        return True
+    visible = {os.path.abspath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p}
+    visible.add(os.path.abspath(os.getcwd()))
+    return root in visible
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
