@@ -128,3 +128,18 @@ def test_keep_last_and_numbering_ignore_partitioning(spark, rows, parts):
     for k in expect:
         seq = sorted((r.o, r.v, r.n) for r in numbered if r.k == k)
         assert [n for _, _, n in seq] == list(range(len(seq)))
+
+
+def test_route_failures_writes_dead_letters_and_retries(spark, scratch):
+    import os
+
+    from ledgerloom.plans import queue_jobs
+    from tests.conftest import data_dir
+
+    history = queue_jobs.route_failures(spark, data_dir("sf0.01"), folder=os.path.join(scratch, "route"))
+    dead = spark.read.parquet(os.path.join(scratch, "route", "dead"))
+    retry = spark.read.parquet(os.path.join(scratch, "route", "input", "retry-batch-0"))
+    assert dead.count() == history.filter("dead").count()
+    assert retry.count() == history.filter("retried and not dead").count()
+    bumped = retry.join(history, "message_id").filter("receive_count = deliveries + 1").count()
+    assert bumped == retry.count()
