@@ -143,3 +143,22 @@ def test_route_failures_writes_dead_letters_and_retries(spark, scratch):
     assert retry.count() == history.filter("retried and not dead").count()
     bumped = retry.join(history, "message_id").filter("receive_count = deliveries + 1").count()
     assert bumped == retry.count()
+
+
+def test_poller_messages_decode_back_to_the_same_items(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ledgerloom.plans import queue_jobs
+    from tests.conftest import data_dir
+
+    folder = os.path.join(scratch, "poll")
+    items = queue_jobs.filing_poller(spark, data_dir("sf0.1"), folder=folder, day_from="2026-01-01", day_to="2026-12-31")
+    bodies = spark.read.text(os.path.join(folder, "queue")).select(
+        F.monotonically_increasing_id().cast("string").alias("message_id"), F.col("value").alias("body"),
+        F.current_timestamp().alias("sent_at"), F.lit(1).alias("receive_count"), F.lit("main").alias("queue"),
+    )
+    decoded = queue.decode_messages(bodies).filter("valid").select(*queue.ITEM_COLUMNS)
+    assert items.count() > 0 and decoded.count() == items.count()
+    assert decoded.exceptAll(items.select(*queue.ITEM_COLUMNS)).count() == 0
