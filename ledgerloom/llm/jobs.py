@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import mixing, packing, passages, sharding, simhash, suffixes, topk
+from ledgerloom.llm import language, mixing, packing, passages, quality, secret_scan, sharding, simhash, suffixes, topk
 from ledgerloom.llm.saved import saved
 from ledgerloom.session import prepare
 from ledgerloom.sources.tables import read_table
@@ -78,3 +78,44 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the 400-byte strings that occur more than once."""
     return suffixes.without_repeated_bytes(documents(spark, root), size=400).drop("kept")
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the quality rules."""
+    measured = quality.with_statistics(documents(spark, root).select("doc_id", "text"))
+    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
+    sample = quality.with_statistics(quality.sampled(documents(spark, root).select("doc_id", "text")))
+    order = quality.measured_order(sample, quality.PROSE_RULES)
+    return measured.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        quality.passes(quality.PROSE_RULES, order, failed).alias("kept"),
+    )
+
+
+def held_out(key: str = "doc_id") -> F.Column:
+    """A third of all documents, by their key alone, that no profile is learnt from."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document, learnt from two thirds of the labelled ones."""
+    docs = documents(spark, root)
+    profiles = language.learn_profiles(docs.filter(~held_out()))
+    return language.identify(docs.select("doc_id", "text"), profiles).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every secret in every document, where it first stands and how sure the forest is."""
+    docs = documents(spark, root)
+    secrets = secret_scan.scan(docs, path="source")
+    return (
+        docs.select("doc_id", "text", F.xxhash64("text").alias("of"))
+        .join(secrets, F.col("of") == F.col("text_hash"))
+        .select("doc_id", F.position("secret", "text").alias("start"), F.length("secret").alias("length"), "secret", "score")
+    )

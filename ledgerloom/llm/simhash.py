@@ -188,3 +188,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, key: str
     return prints.join(resolved, "fingerprint").select(
         key, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_per_group(docs: DataFrame, shingle: int = 3, radius: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near copies: the smallest key.
+
+    Rows that share the smallest key are told apart by their text, and of
+    equal ones a single row stays.
+    """
+    name = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.xxhash64(text).alias("of"))
+    groups = near_duplicates(docs.select(name.alias("member"), F.col(text).alias("text")), shingle, radius, "member", "text")
+    heads = groups.select("component_id.key", "component_id.of").distinct().select(F.col("key").alias("_key"), F.col("of").alias("_of"))
+    rows = docs.withColumn("_text", F.xxhash64(text))
+    kept = rows.join(heads, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text") == F.col("_of")), "left_semi")
+    return kept.dropDuplicates([key, "_text"]).select(*docs.columns)
