@@ -149,8 +149,8 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text",
 def masked(docs: DataFrame, secrets: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``MASK``; other texts stay as they are."""
     longest = F.array_sort(F.collect_set("secret"), lambda a, b: F.length(b) - F.length(a))
-    lists = secrets.groupBy("text_hash").agg(longest.alias("_secrets"))
-    columns = docs.columns
-    clean = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col(text), lambda t, s: F.replace(t, s, F.lit(MASK)))
-    joined = docs.withColumn("_hash", F.xxhash64(text)).join(lists, F.col("_hash") == F.col("text_hash"), "left")
-    return joined.withColumn(text, clean).select(*columns)
+    lists = secrets.groupBy("text_hash").agg(longest.alias("secrets"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"), F.xxhash64(text).alias("of"))
+    clean = F.aggregate(F.coalesce("secrets", F.array().cast("array<string>")), F.col("text"), lambda t, s: F.replace(t, s, F.lit(MASK)))
+    joined = rows.join(lists, F.col("of") == F.col("text_hash"), "left")
+    return joined.select(*[(clean if c == text else F.col("row")[c]).alias(c) for c in docs.columns])

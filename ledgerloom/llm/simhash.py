@@ -198,7 +198,7 @@ def one_per_group(docs: DataFrame, shingle: int = 3, radius: int = 2, key: str =
     """
     name = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.xxhash64(text).alias("of"))
     groups = near_duplicates(docs.select(name.alias("member"), F.col(text).alias("text")), shingle, radius, "member", "text")
-    heads = groups.select("component_id.key", "component_id.of").distinct().select(F.col("key").alias("_key"), F.col("of").alias("_of"))
-    rows = docs.withColumn("_text", F.xxhash64(text))
-    kept = rows.join(heads, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text") == F.col("_of")), "left_semi")
-    return kept.dropDuplicates([key, "_text"]).select(*docs.columns)
+    heads = groups.select("component_id.*").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("own_key"), F.xxhash64(text).alias("own_text"))
+    same = F.col("own_key").eqNullSafe(F.col("key")) & (F.col("own_text") == F.col("of"))
+    return rows.join(heads, same, "left_semi").dropDuplicates(["own_key", "own_text"]).select("row.*")
