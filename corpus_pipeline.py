@@ -28,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    judged = language.identify(docs, profiles)
-    return judged.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LIKENESS)).select(*docs.columns)
+    judged = language.identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), profiles)
+    return judged.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LIKENESS)).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +47,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mixture of sources asks, from not at all to twice."""
     size = mixing.word_count(F.col("text"))
-    sized = saved(docs.select(F.col("doc_id").alias("key"), "source", size.alias("size")), "mix-documents")
-    counted = mixing.with_copies(docs, mixing.fit_mixture(sized), "source", "doc_id", size)
-    return counted.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
+    fitted = mixing.fit_mixture(saved(docs.select(F.col("doc_id").alias("key"), "source", size.alias("size")), "mix-documents"))
+    counted = mixing.with_copies(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", "text"), fitted, "source", "doc_id", size)
+    return counted.select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc")).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
