@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PART_BYTES = 4 << 20  # of text that is worked on at once; a longer text is a part of its own
+PART_BYTES = 1 << 20  # of text that is worked on at once; a longer text is a part of its own
 BASE = 0x9E3779B97F4A7C13
 INVERSE = pow(BASE, -1, 1 << 64)
 CODES = np.random.default_rng(20240607).integers(1, 1 << 64, 256, dtype=np.uint64)

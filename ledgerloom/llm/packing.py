@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.saved import saved
 
-KNOWN_CHUNKS = 500_000  # remembered per worker; forgetting them only costs time
+KNOWN_CHUNKS = 350_000  # remembered per worker, twice over; forgetting them only costs time
 GROUP_ITEMS = 100_000
 NEARLY_FULL = 0.995
 
@@ -30,10 +30,13 @@ class ChunkIds:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def learn(self, chunks: set[bytes]) -> None:
+        """Make all ``chunks`` known; those not used since the last turn are forgotten."""
         if len(self.known) + len(chunks) > KNOWN_CHUNKS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
+        self.known.update((c, self.older[c]) for c in chunks if c in self.older)
         new = [c for c in chunks if c not in self.known]
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
