@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.columns import col
+from ledgerloom.session import run_folder
 
 
 def _orderable(dtype: T.DataType) -> bool:
@@ -88,16 +88,16 @@ def number_rows(
     """
     n = _partitions(df)
     sort_cols = [F.col(c) for c in by] + [col(o) for o in order]
-    # The input is read by the range sampler and the shuffle, and the
-    # numbered rows by the per-partition counts and the final join: keep
-    # both so neither is computed twice.  A lost executor's blocks are
-    # recomputed from the (deterministic) lineage.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = source.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     part = F.spark_partition_id()
-    tagged = ranged.withColumn("_part", part).withColumn(
+    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    placed_rows = ranged.withColumn("_part", part).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    # The counts and the numbered rows must come from one sort, and nothing
+    # may outlive the call in the session's cache: write the rows once.
+    path = run_folder(df.sparkSession, "numbered")
+    placed_rows.write.parquet(path)
+    tagged = df.sparkSession.read.schema(placed_rows.schema).parquet(path)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

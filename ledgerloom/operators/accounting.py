@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,12 +135,13 @@ def _right(name: str) -> tuple[Column, Column]:
     return total, c(parts[0]).isNotNull() | c(parts[1]).isNotNull() | c(parts[2]).isNotNull()
 
 
-def identity_residuals(rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def identity_residuals(rows: DataFrame, tolerance: float = 0.01, by: Sequence[str] = ()) -> DataFrame:
     """One row per (key, identity) with all operands present: residual, relative gap and flag.
 
     ``relative`` is the residual over the absolute left side (null when it is
     0), and a filing is flagged when that exceeds ``tolerance``.  Built as one
-    array of identity structs per row and an ``inline`` (no shuffle).
+    array of identity structs per row and an ``inline`` (no shuffle).  ``by``
+    names further key columns, for rows of which several share a store key.
     """
     checks = []
     for name, left, _ in IDENTITIES:
@@ -149,12 +152,13 @@ def identity_residuals(rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
                 F.struct(F.lit(name).alias("identity"), (F.col(left) - right).alias("residual"), F.col(left).alias("_left")),
             )
         )
+    key = [*STORE_KEY, *by]
     exploded = rows.select(
-        *STORE_KEY, F.inline(F.filter(F.array(*checks), lambda x: x.isNotNull()))
+        *key, F.inline(F.filter(F.array(*checks), lambda x: x.isNotNull()))
     )
     relative = F.when(F.col("_left") != 0, F.col("residual") / F.abs("_left"))
     return exploded.select(
-        *STORE_KEY,
+        *key,
         "identity",
         "residual",
         relative.alias("relative"),

@@ -14,25 +14,24 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import date_text, explode_entries
 from ledgerloom.operators import accounting, changes, mappings, responses
+from ledgerloom.functions.ordering import keep_last
 from ledgerloom.operators.inference import infer_once, with_logged_answers
 from ledgerloom.operators.store import STORE_KEY
 from ledgerloom.schemas import FIELD_CODES
 
-# The field dictionary is a fixed table of a few dozen codes; larger input is refused.
-MAX_DICTIONARY_ROWS = 1000
 
-
-def field_catalog(dictionary: DataFrame) -> str:
-    """The field dictionary as prompt text, one ``- code: definition`` line per field."""
-    rows = dictionary.orderBy("field").limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError("the field dictionary is larger than a dictionary should be")
-    return "\n".join(f"- {r['field']}: {r['definition']}" for r in rows)
+def field_catalog(dictionary: DataFrame) -> Column:
+    """The field dictionary as prompt text, one ``- code: definition`` line per field, from a one-row aggregate."""
+    lines = F.transform(
+        F.array_sort(F.collect_set(F.struct("field", "definition"))),
+        lambda r: F.concat(F.lit("- "), r["field"], F.lit(": "), r["definition"]),
+    )
+    return dictionary.agg(F.array_join(lines, "\n")).scalar()
 
 
 def facts_of(facts: DataFrame, filings: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def facts_of(facts: DataFrame, filings: DataFrame) -> DataFrame:
     return facts.join(filings.select("accession_number").distinct(), "accession_number", "left_semi")
 
 
-def mapping_prompts(items: DataFrame, facts: DataFrame, catalog: str) -> DataFrame:
+def mapping_prompts(items: DataFrame, facts: DataFrame, catalog: Column) -> DataFrame:
     """One mapping prompt per item, listing the fields and the tags its filing reports."""
     tags = mappings.available_tags(facts_of(facts, items))
     joined = items.join(tags, "accession_number", "left")
@@ -55,7 +54,7 @@ def mapping_prompts(items: DataFrame, facts: DataFrame, catalog: str) -> DataFra
         F.col("accession_number"),
         F.lit(" to the accounting fields below. Answer with one JSON object from each field code to "
               "a tag, a list of tags whose values add up to the field, or null.\n\nFields:\n"),
-        F.lit(catalog),
+        catalog,
         F.lit("\n\nReported tags:\n"),
         listed,
     )
@@ -82,17 +81,20 @@ def mapped_rows(recovered: DataFrame, facts: DataFrame, written_at: dt.datetime)
     )
     values = accounting.apply_mapping(assignments, facts_of(facts, recovered))
     derived = accounting.derive_fields(values)
-    residuals = accounting.identity_residuals(values).groupBy(*STORE_KEY).agg(
+    filing = [*STORE_KEY, "accession"]
+    residuals = accounting.identity_residuals(values, by=["accession"]).groupBy(*filing).agg(
         F.to_json(F.map_from_entries(F.collect_list(F.struct("identity", "residual")))).alias("anchor_residuals")
     )
     meta = recovered.select(
         *STORE_KEY,
+        F.col("accession_number").alias("accession"),
         F.col("json").alias("ai_mapping"),
         F.col("n_tags").cast("int").alias("xbrl_facts"),
         F.when(F.col("n_tags") > 0, F.lit("ok")).otherwise(F.lit("no_xbrl")).alias("xbrl_status"),
     )
-    rows = derived.drop("accession").join(meta, STORE_KEY).join(residuals, STORE_KEY, "left")
-    return rows.join(recovered.select(*STORE_KEY, F.col("accession_number").alias("accession")), STORE_KEY).select(
+    rows = meta.join(derived, filing, "left").join(residuals, filing, "left")
+    # Two filings of one key: the greater accession is stored, as a reader of the store would choose.
+    return keep_last(rows, STORE_KEY, ["accession"]).select(
         *STORE_KEY,
         date_text("report_date").alias("datadate"),
         "accession",
@@ -131,23 +133,27 @@ def map_filings(
     each filing is asked once however many tickers list it.  ``answers``
     (logged answers, for a replaying backend) are joined onto the prompts.
     Results carry status ``ok``, ``skipped`` or ``error`` and the error text.
+    A filing without a report date has no store key: it is an error, and no
+    model is asked.
     """
     classified = changes.classify_changes(items, manifest, reprocess, skip)
     todo = classified.filter("process")
     route = [F.min("backend").alias("backend")] if "backend" in todo.columns else []
-    filings = todo.groupBy(*FILING_KEY).agg(*route) if route else todo.select(*FILING_KEY).distinct()
+    dated = todo.filter(F.col("report_date").isNotNull())
+    filings = dated.groupBy(*FILING_KEY).agg(*route) if route else dated.select(*FILING_KEY).distinct()
     prompts = mapping_prompts(filings, facts, field_catalog(dictionary))
     if answers is not None:
         prompts = with_logged_answers(prompts, answers, "map")
     answered = infer_once(spark, prompts, backends, responses_path, **infer_options)
     recovered = responses.extract_json(answered.withColumnRenamed("error", "model_error"), text="text")
-    recovered = recovered.withColumn("failure", F.coalesce("model_error", "error")).persist()
+    recovered = recovered.withColumn("failure", F.coalesce("model_error", "error"))
     rows = mapped_rows(recovered.filter(F.col("failure").isNull()), facts, written_at)
-    outcome = recovered.select(*FILING_KEY, "failure")
+    outcome = recovered.select(*FILING_KEY, "failure", F.lit(True).alias("answered"))
+    failure = F.when(F.col("report_date").isNull(), F.lit("no report date to store the filing under")).otherwise(
+        F.when(F.col("answered").isNull(), F.lit("the model step gave no outcome")).otherwise(F.col("failure"))
+    )
     mapped = todo.select(*ITEM_COLUMNS).join(outcome, FILING_KEY, "left").select(
-        *ITEM_COLUMNS,
-        F.when(F.col("failure").isNull(), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-        F.col("failure").alias("error"),
+        *ITEM_COLUMNS, F.when(failure.isNull(), F.lit("ok")).otherwise(F.lit("error")).alias("status"), failure.alias("error")
     )
     skipped = classified.filter(~F.col("process")).select(
         *ITEM_COLUMNS, F.lit("skipped").alias("status"), F.lit(None).cast("string").alias("error")

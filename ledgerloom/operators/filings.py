@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import (
@@ -129,13 +129,11 @@ def attach_company(filings: DataFrame, companies: DataFrame) -> DataFrame:
 def rank_filings(filings: DataFrame, by: Sequence[str] = ("cik",)) -> DataFrame:
     """Number each company's filings from 1, newest report date first, then array position.
 
-    Ranks are unique and gapless within a company.  The numbering is a range
-    sort rather than a window, so a company holding a large share of all
-    filings is still spread over many tasks.
+    Ranks are unique and gapless within a company.  A company's filings come
+    from one history document, so its window is bounded by that document.
     """
-    return number_rows(
-        filings, [F.col("report_date").desc(), F.col("pos")], by=list(by), name="rank", start=1
-    ).withColumn("rank", F.col("rank").cast("int"))
+    newest = Window.partitionBy(*by).orderBy(F.col("report_date").desc(), F.col("pos"))
+    return filings.withColumn("rank", F.row_number().over(newest))
 
 
 def latest_per_family(filings: DataFrame) -> DataFrame:

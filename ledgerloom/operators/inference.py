@@ -56,7 +56,7 @@ def _caller(
                         error = None
                         break
                     except Exception as exc:  # a failed call is retried, then reported as a row
-                        error = f"{type(exc).__name__}: {exc}"[:500]
+                        error = f"{type(exc).__name__}: {exc}"
                         if n < retries and backoff > 0:
                             time.sleep(backoff * n)
                 texts.append(text)
@@ -119,7 +119,7 @@ def infer_once(
     if done is not None:
         answered = done.filter(F.col("error").isNull()).select("prompt_key").distinct()
         todo = keyed.join(answered, "prompt_key", "left_anti")
-    fresh = infer(todo.drop("_model"), backends, **options)
+    fresh = infer(todo.drop("_model").dropDuplicates(["prompt_key"]), backends, **options)
     fresh.select("prompt_key", "text", "model", "attempts", "error", F.current_timestamp().alias("answered_at")).write.mode(
         "append"
     ).parquet(responses)

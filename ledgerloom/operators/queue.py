@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import family_of, is_digits, iso_date, pad_cik, strict_json, strip_ws
+from ledgerloom.functions.columns import date_text, family_of, is_digits, iso_date, pad_cik, strict_json, strip_ws
 from ledgerloom.functions.ordering import keep_last
 from ledgerloom.operators.store import STORE_KEY
 from ledgerloom.schemas import MESSAGE_BODY
@@ -120,12 +120,50 @@ def winning_items(candidates: DataFrame) -> DataFrame:
     Order of arrival does not matter, so an older filing redelivered after a
     newer one never wins.
     """
-    group = F.when(F.col("report_date").isNull(), F.col("accession_number"))
-    rows = candidates.withColumn("_undated_key", group).drop("message_id")
     best = keep_last(
-        rows, [*STORE_KEY, "_undated_key"], ["filing_date", "accession_number", "ticker"]
+        candidates.drop("message_id").withColumns(item_key()), list(item_key()), ["filing_date", "accession_number", "ticker"]
     )
-    return best.drop("_undated_key")
+    return best.drop(*item_key())
+
+
+def item_key() -> dict[str, F.Column]:
+    """What deliveries of one item share: the store key, or the accession alone when undated."""
+    dated = F.col("report_date").isNotNull()
+    return {
+        "_key_family": F.when(dated, F.col("family")),
+        "_key_cik": F.when(dated, F.col("cik")),
+        "_key_date": F.col("report_date"),
+        "_key_accession": F.when(~dated, F.col("accession_number")),
+    }
+
+
+def resolve_report_dates(undated: DataFrame, filings: DataFrame, facts: DataFrame) -> DataFrame:
+    """A report date, its source and a store key for filings that came without a date.
+
+    ``undated`` has cik, accession_number and form_type.  The date is the
+    latest one in the company's filing history (``filings``), else the latest
+    period end among the filing's own primary facts, else null.  Repeats of a
+    filing give one row.
+    """
+    items = undated.select("cik", "accession_number", "form_type").distinct()
+    wanted = items.select("accession_number").distinct()
+    history = filings.groupBy("cik", "accession_number").agg(F.max("report_date").alias("_history"))
+    periods = (
+        facts.filter(F.col("context").isNull())
+        .join(wanted, "accession_number", "left_semi")
+        .groupBy("accession_number")
+        .agg(F.max("period_end").alias("_period"))
+    )
+    found = items.join(history, ["cik", "accession_number"], "left").join(periods, "accession_number", "left")
+    resolved = found.select(
+        "cik",
+        "accession_number",
+        "form_type",
+        F.coalesce("_history", "_period").alias("report_date"),
+        F.when(F.col("_history").isNotNull(), F.lit("history")).when(F.col("_period").isNotNull(), F.lit("facts")).alias("source"),
+        family_of("form_type").alias("family"),
+    )
+    return resolved.withColumn("store_key", F.concat("family", F.lit("/"), "cik", F.lit("/"), date_text("report_date")))
 
 
 def classify_items(items: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -189,7 +227,8 @@ def filing_poller(
         F.regexp_replace(F.substring_index("file_name", "/", -1), r"\.txt$", "").alias("accession_number"),
         F.col("date_filed").alias("filing_date"),
     )
-    entries = keep_last(entries, ["accession_number"], ["filing_date", "cik", "form_type"])
+    # A filing can be listed under several companies; each of the universe's gets its messages.
+    entries = keep_last(entries, ["accession_number", "cik"], ["filing_date", "form_type"])
     reports = keep_last(
         filings.select("accession_number", "report_date"), ["accession_number"], ["report_date"]
     )
@@ -200,7 +239,8 @@ def filing_poller(
         .withColumn("family", family_of("form_type"))
     )
     classified = classify_items(items, manifest)
-    return classified.filter("process").select(*ITEM_COLUMNS)
+    due = classified.filter("process").select(*ITEM_COLUMNS)
+    return keep_last(due, ["accession_number", "ticker"], ["filing_date", "cik"])
 
 
 def message_body(items: DataFrame) -> DataFrame:

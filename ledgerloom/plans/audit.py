@@ -160,7 +160,7 @@ def write_insights(docs: DataFrame, folder: str) -> dict:
     try:
         return {"written": True, "error": None, "path": publish(docs, folder)}
     except Exception as exc:  # the filing itself is already stored; the document is optional
-        return {"written": False, "error": f"{type(exc).__name__}: {exc}"[:500]}
+        return {"written": False, "error": f"{type(exc).__name__}: {exc}"}
 
 
 def render_insights_job(

@@ -9,7 +9,9 @@ a deployment passes clients of real models instead.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import functools
+import operator
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +20,19 @@ from pyspark.sql.utils import AnalysisException
 from ledgerloom.operators import accounting, backfill, inference, mappings, progress, queue, store
 from ledgerloom.plans import audit, planning
 from ledgerloom.functions.columns import family_of
+from ledgerloom.functions.ordering import keep_last
 from ledgerloom.schemas import MESSAGES
 from ledgerloom.session import prepare, run_folder
-from ledgerloom.sources import facts as facts_layout
 from ledgerloom.sources import store as store_files
 from ledgerloom.sources.tables import read_table, stream_table
 from ledgerloom.streaming.runner import drain, read_batches, write_batch
 
-RUN_TIME = dt.datetime(2027, 1, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
+Backends = Mapping[str, Callable]
+
+
+def clock(now: dt.datetime | None) -> dt.datetime:
+    """The run's time: the one given, else the present."""
+    return now or dt.datetime.now(dt.timezone.utc)
 
 
 def replay_backends() -> dict[str, Callable]:
@@ -46,7 +53,9 @@ def logged(spark: SparkSession, root: str, folder: str | None = None) -> DataFra
     return spark.read.parquet(f"{folder}/logged_answers")
 
 
-def infer_job(spark: SparkSession, root: str, remote_share: int = 2, backoff: float = 0.0) -> DataFrame:
+def infer_job(
+    spark: SparkSession, root: str, remote_share: int = 2, backoff: float = 0.0, backends: Backends | None = None
+) -> DataFrame:
     """Replay every logged request through the inference step, routed between two backends.
 
     Requests are routed by a hash of their id: one in ``remote_share`` goes
@@ -66,13 +75,16 @@ def infer_job(spark: SparkSession, root: str, remote_share: int = 2, backoff: fl
         .alias("backend"),
         F.col("answer").alias("logged_answer"),
     )
-    out = inference.infer_once(spark, prompts, replay_backends(), f"{folder}/responses", backoff=backoff)
+    out = inference.infer_once(spark, prompts, backends or replay_backends(), f"{folder}/responses", backoff=backoff)
     return out.select("request_id", "accession_number", "kind", "backend", "text", "model", "attempts", "error")
 
 
-def map_filings_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def map_filings_job(
+    spark: SparkSession, root: str, folder: str | None = None, backends: Backends | None = None, now: dt.datetime | None = None
+) -> DataFrame:
     """Map the pending filings with the replayed model; store rows go to ``folder/store``."""
     prepare(spark)
+    now = clock(now)
     folder = folder or run_folder(spark, "map_filings")
     items = planning.work_items(spark, root)
     results, rows = backfill.map_filings(
@@ -81,9 +93,9 @@ def map_filings_job(spark: SparkSession, root: str, folder: str | None = None) -
         planning.manifest(spark, root),
         read_table(spark, root, "facts"),
         read_table(spark, root, "field_dictionary"),
-        replay_backends(),
+        backends or replay_backends(),
         f"{folder}/responses",
-        RUN_TIME,
+        now,
         answers=logged(spark, root),
         backoff=0.0,
     )
@@ -92,29 +104,34 @@ def map_filings_job(spark: SparkSession, root: str, folder: str | None = None) -
     return spark.read.parquet(f"{folder}/results")
 
 
-def review_mappings_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def review_mappings_job(
+    spark: SparkSession, root: str, folder: str | None = None, backends: Backends | None = None, now: dt.datetime | None = None
+) -> DataFrame:
     """Review the store's current mappings with the replayed model and store insight documents."""
     prepare(spark)
     folder = folder or run_folder(spark, "review_mappings")
-    current = audit.current(spark, root)
+    return store_reviews(spark, root, audit.current(spark, root), logged(spark, root), folder, backends, clock(now))
+
+
+def store_reviews(
+    spark: SparkSession, root: str, current: DataFrame, answers: DataFrame, folder: str, backends: Backends | None, now: dt.datetime
+) -> DataFrame:
+    """Review the mappings of ``current`` store rows and store an insight document for each accepted review.
+
+    A failed write of the documents leaves the filings and reviews as they
+    are; its error is kept in ``folder/insight_errors``.
+    """
+    facts, dictionary = read_table(spark, root, "facts"), read_table(spark, root, "field_dictionary")
     reviews = backfill.review_mappings(
-        spark,
-        current,
-        audit.derived(spark, root),
-        read_table(spark, root, "facts"),
-        read_table(spark, root, "field_dictionary"),
-        replay_backends(),
-        f"{folder}/responses",
-        answers=logged(spark, root),
-        backoff=0.0,
+        spark, current, accounting.derive_fields(current), facts, dictionary, backends or replay_backends(),
+        f"{folder}/responses", answers=answers, backoff=0.0,
     )
     reviews.write.mode("errorifexists").parquet(f"{folder}/reviews")
     saved = spark.read.parquet(f"{folder}/reviews")
-    docs = mappings.render_insights(
-        saved, current, audit.filing_forms(spark, root), planning.companies(spark, root),
-        read_table(spark, root, "facts"), RUN_TIME,
-    )
-    audit.write_insights(docs, f"{folder}/insights")
+    docs = mappings.render_insights(saved, current, audit.filing_forms(spark, root), planning.companies(spark, root), facts, now)
+    status = audit.write_insights(docs, f"{folder}/insights")
+    if not status["written"]:
+        spark.createDataFrame([(status["error"],)], "error string").write.mode("append").json(f"{folder}/insight_errors")
     return saved
 
 
@@ -129,7 +146,15 @@ def store_with(spark: SparkSession, root: str, new_rows: str) -> DataFrame:
     return base.unionByName(added)
 
 
-def backfill_run(spark: SparkSession, root: str, workers: int = 2, remote: int = 1, folder: str | None = None) -> DataFrame:
+def backfill_run(
+    spark: SparkSession,
+    root: str,
+    workers: int = 2,
+    remote: int = 1,
+    folder: str | None = None,
+    backends: Backends | None = None,
+    now: dt.datetime | None = None,
+) -> DataFrame:
     """The whole batch backfill over the pending filings.
 
     Scan and save the queue, route items to backends by slice, map them,
@@ -137,6 +162,7 @@ def backfill_run(spark: SparkSession, root: str, workers: int = 2, remote: int =
     item and tally the outcomes.  Returns the tally (batch terms).
     """
     prepare(spark)
+    now = clock(now)
     folder = folder or run_folder(spark, "backfill")
     answers = logged(spark, root, folder)
     queue_items = planning.work_queue_snapshot(spark, root, location=f"{folder}/queue")
@@ -150,81 +176,100 @@ def backfill_run(spark: SparkSession, root: str, workers: int = 2, remote: int =
         planning.manifest(spark, root),
         read_table(spark, root, "facts"),
         read_table(spark, root, "field_dictionary"),
-        replay_backends(),
+        backends or replay_backends(),
         f"{folder}/responses",
-        RUN_TIME,
+        now,
         answers=answers,
         backoff=0.0,
     )
     store_files.write_filings(rows, f"{folder}/store", "backfill")
     results.write.mode("errorifexists").parquet(f"{folder}/results")
     saved = spark.read.parquet(f"{folder}/results")
-    current = store.current_store(store_with(spark, root, f"{folder}/store"))
-    written = store_files.read_filings(spark, f"{folder}/store").select(*store.STORE_KEY).distinct()
-    fresh = current.join(written, store.STORE_KEY, "left_semi")
-    reviews = backfill.review_mappings(
-        spark, fresh, accounting.derive_fields(fresh), read_table(spark, root, "facts"),
-        read_table(spark, root, "field_dictionary"), replay_backends(), f"{folder}/responses",
-        answers=answers, backoff=0.0,
-    )
-    reviews.write.mode("errorifexists").parquet(f"{folder}/reviews")
-    progress.append_progress(progress.progress_lines(saved, RUN_TIME.replace(tzinfo=None), "backfill"), f"{folder}/progress")
+    store_reviews(spark, root, newly_stored(spark, root, f"{folder}/store"), answers, folder, backends, now)
+    progress.append_progress(progress.progress_lines(saved, now.replace(tzinfo=None), "backfill"), f"{folder}/progress")
     log = spark.read.schema(", ".join(f"{c} string" for c in progress.PROGRESS_COLUMNS)).json(f"{folder}/progress")
     return progress.run_summary(log)
 
 
+def newly_stored(spark: SparkSession, root: str, new_rows: str) -> DataFrame:
+    """Current store rows of the keys that a run has written."""
+    written = store_files.read_filings(spark, new_rows).select(*store.STORE_KEY).distinct()
+    return store.current_store(store_with(spark, root, new_rows)).join(written, store.STORE_KEY, "left_semi")
+
+
 def drain_filing_queue(
     spark: SparkSession,
     root: str,
     max_receive: int = 3,
     folder: str | None = None,
-    fact_buckets: int = 32,
     files_per_batch: int = 1000,
+    backends: Backends | None = None,
+    now: dt.datetime | None = None,
 ) -> DataFrame:
     """The queue consumer: drain the delivery stream until nothing is left to retry.
 
     Each micro-batch decodes its deliveries (rejects to their own table),
-    keeps one item per store key, checks it against the store as it stands
-    (the input store plus everything this consumer stored), maps the items
-    that need it, appends store rows and progress lines, and routes failures:
-    retries are written back as new input named by the batch id, exhausted
-    ones go to the dead-letter table.  The stream is drained again while
-    retries are pending.  Returns the outcome of every processed delivery.
-    The facts are first laid out in ``fact_buckets`` filer buckets, so a
-    micro-batch reads only the buckets of its own filers; each micro-batch
-    takes at most ``files_per_batch`` new files from each source.
+    dates the undated ones from the filing history or their facts, and keeps
+    one filing per store key among everything delivered so far, so an older
+    filing redelivered after a newer one never replaces it.  The filings are
+    checked against the store as it stands (the input store plus what this
+    consumer stored), mapped and stored.  Every valid delivery gets one
+    outcome: its filing's, or ``skipped`` if another filing holds its key.
+    A failure comes back with its count raised by one, and is dead-lettered
+    at ``max_receive`` deliveries.  All outputs are named by the batch, so a
+    replayed batch replaces them.  In the end the new mappings are reviewed
+    and their insight documents stored.  Returns the outcomes.
     """
     prepare(spark)
+    now = clock(now)
     folder = folder or run_folder(spark, "drain")
     retry_dir = f"{folder}/retries"
     spark.createDataFrame([], MESSAGES).write.mode("errorifexists").parquet(f"{retry_dir}/seed")
-    # Lay the facts out by filer bucket once, so each micro-batch reads only its filers' buckets.
-    facts_layout.write_facts_by_filer(read_table(spark, root, "facts"), f"{folder}/facts", fact_buckets)
-    facts = facts_layout.read_facts_by_filer(spark, f"{folder}/facts")
-    dictionary = read_table(spark, root, "field_dictionary")
+    facts, dictionary = read_table(spark, root, "facts"), read_table(spark, root, "field_dictionary")
+    history = planning.all_filings(spark, root)
     answers = logged(spark, root, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = queue.decode_messages(batch).persist()
+        decoded = queue.decode_messages(batch)
         write_batch(decoded.filter(~F.col("valid")), f"{folder}/rejects", batch_id)
-        valid = decoded.filter("valid").withColumn("family", family_of("form_type"))
-        items = valid.select("message_id", "receive_count", "cik", "ticker", "form_type", "accession_number", "report_date", "family")
-        current = store.store_manifest(store_with(spark, root, f"{folder}/store"))
-        batch_facts = facts_layout.facts_for_filings(facts, items, fact_buckets)
+        valid = decoded.filter("valid").dropDuplicates(["message_id", "receive_count"])
+        dates = queue.resolve_report_dates(valid.filter("report_date is null"), history, facts)
+        dates = dates.select("cik", "accession_number", "form_type", F.col("report_date").alias("_resolved"))
+        deliveries = valid.join(dates, ["cik", "accession_number", "form_type"], "left").select(
+            "message_id", "receive_count", "sent_at", "cik", "ticker", "form_type", "accession_number", "filing_date",
+            family_of("form_type").alias("family"), F.coalesce("report_date", "_resolved").alias("report_date"),
+        )
+        write_batch(deliveries, f"{folder}/deliveries", batch_id)
+        seen = read_batches(spark, f"{folder}/deliveries").withColumns(queue.item_key())
+        here = seen.filter(F.col("batch") == batch_id)
+        key = list(queue.item_key())
+        touched = here.select(*[F.col(k).alias(f"{k}_") for k in key]).distinct()
+        same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in key])
+        first_sent = seen.groupBy("message_id").agg(F.min("sent_at").alias("_first"))
+        rivals = seen.join(touched, same, "left_semi").join(first_sent, "message_id").withColumn(
+            "filing_date", F.coalesce("filing_date", F.to_date("_first"))
+        )
+        winners = keep_last(rivals, key, ["filing_date", "accession_number", "ticker"])
+        items = winners.select("cik", "ticker", "form_type", "accession_number", "report_date", "family").join(
+            here.select("cik", "accession_number").distinct(), ["cik", "accession_number"], "left_semi"
+        )
         results, rows = backfill.map_filings(
-            spark, items, current, batch_facts, dictionary, replay_backends(), f"{folder}/responses",
-            RUN_TIME, answers=answers, backoff=0.0,
+            spark, items, store.store_manifest(store_with(spark, root, f"{folder}/store")), facts, dictionary,
+            backends or replay_backends(), f"{folder}/responses", now, answers=answers, backoff=0.0,
         )
+        write_batch(results, f"{folder}/results", batch_id)
         store_files.write_filings(rows, f"{folder}/store", f"batch-{batch_id}", replace=True)
-        outcomes = items.join(results, ["cik", "ticker", "form_type", "accession_number", "family", "report_date"])
-        write_batch(outcomes.dropDuplicates(["message_id", "receive_count"]), f"{folder}/outcomes", batch_id)
+        results = spark.read.parquet(f"{folder}/results/batch={batch_id}")
+        by_filing = results.groupBy("cik", "accession_number", "family").agg(F.max("status").alias("status"), F.max("error").alias("error"))
+        outcomes = here.drop(*key, "batch").join(by_filing, ["cik", "accession_number", "family"], "left")
+        write_batch(outcomes.withColumn("status", F.coalesce("status", F.lit("skipped"))), f"{folder}/outcomes", batch_id)
         saved = spark.read.parquet(f"{folder}/outcomes/batch={batch_id}")
         routed = queue.route_outcomes(saved, max_receive)
-        retry = batch.join(routed["retry"].select("message_id", "receive_count"), ["message_id", "receive_count"], "left_semi")
+        again = routed["retry"].select("message_id", (F.col("receive_count") - 1).alias("receive_count"))
+        retry = batch.dropDuplicates(["message_id", "receive_count"]).join(again, ["message_id", "receive_count"], "left_semi")
         write_batch(retry.withColumn("receive_count", F.col("receive_count") + 1), f"{retry_dir}/from", batch_id)
         write_batch(routed["dead"], f"{folder}/dead", batch_id)
-        progress.append_progress(progress.progress_lines(saved, RUN_TIME.replace(tzinfo=None), "queue"), f"{folder}/progress")
-        decoded.unpersist()
+        write_batch(progress.progress_lines(saved, now.replace(tzinfo=None), "queue"), f"{folder}/progress", batch_id, "json")
 
     retries = (
         spark.readStream.schema(MESSAGES)
@@ -233,15 +278,14 @@ def drain_filing_queue(
         .parquet(retry_dir)
     )
     source = stream_table(spark, root, "messages", max_files=files_per_batch).unionByName(retries)
-    for _ in range(max_receive + 1):
-        before = _retry_count(spark, retry_dir)
+    pending = -1
+    while pending != (pending := _retry_count(spark, retry_dir)):  # a round without new retries is the last
         drain(source, handle, f"{folder}/checkpoint")
-        if _retry_count(spark, retry_dir) == before:
-            break
+    if store_files.has_filings(spark, f"{folder}/store"):
+        store_reviews(spark, root, newly_stored(spark, root, f"{folder}/store"), answers, folder, backends, now)
     outcomes = read_batches(spark, f"{folder}/outcomes")
     return outcomes.select("message_id", "receive_count", "cik", "accession_number", "status", "error", "batch")
 
 
 def _retry_count(spark: SparkSession, retry_dir: str) -> int:
     return spark.read.schema(MESSAGES).option("recursiveFileLookup", "true").parquet(retry_dir).count()
-

@@ -136,3 +136,10 @@ def fanout_feed(spark: SparkSession, root: str, folder: str | None = None) -> Da
     }
     filing_queue.fanout_feed(feeds, folder)
     return filing_queue.read_fanout(spark, folder, feeds)
+
+
+def resolve_report_dates(spark: SparkSession, root: str) -> DataFrame:
+    """A date and store key for queued filings that arrived without a report date."""
+    prepare(spark)
+    undated = queue.decode_messages(read_table(spark, root, "messages")).filter("valid and report_date is null")
+    return queue.resolve_report_dates(undated, all_filings(spark, root), read_table(spark, root, "facts"))

@@ -36,7 +36,7 @@ cand AS (
     CASE WHEN report_date IS NULL THEN accession_number END AS uk
   FROM decoded JOIN first_sent USING (message_id) WHERE valid
 ), win AS (
-  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY family, cik, report_date, uk
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY CASE WHEN uk IS NULL THEN family END, CASE WHEN uk IS NULL THEN cik END, report_date, uk
     ORDER BY filing_date DESC NULLS LAST, accession_number DESC NULLS LAST, ticker DESC NULLS LAST) AS wn FROM cand) WHERE wn = 1
 ), cls AS (
   SELECT w.family, w.cik, w.report_date, w.accession_number, w.ticker, w.filing_date,

@@ -33,8 +33,8 @@ ix AS (
   FROM filing_index
   WHERE date_filed = (SELECT max(date_filed) FROM filing_index) AND form_type IN ('10-K', '10-Q', '20-F')
 ), ent AS (
-  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY accession_number
-    ORDER BY filing_date DESC, cik DESC NULLS LAST, form_type DESC NULLS LAST) AS en FROM ix) WHERE en = 1
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY accession_number, cik
+    ORDER BY filing_date DESC, form_type DESC NULLS LAST) AS en FROM ix) WHERE en = 1
 ), tick AS (SELECT cik, ticker, max(sic) AS sic FROM co GROUP BY cik, ticker),
 rep AS (SELECT accession_number, max(report_date) AS report_date FROM fi GROUP BY accession_number),
 items AS (
@@ -44,3 +44,4 @@ items AS (
 SELECT i.cik, i.ticker, i.sic, i.form_type, i.accession_number, i.report_date, i.filing_date
 FROM items i LEFT JOIN cur c ON c.family = i.family AND c.cik = i.cik AND c.report_date = i.report_date
 WHERE i.report_date IS NULL OR c.rn IS NULL OR c.accession IS DISTINCT FROM i.accession_number
+QUALIFY row_number() OVER (PARTITION BY i.accession_number, i.ticker ORDER BY i.filing_date DESC, i.cik DESC) = 1

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.utils import AnalysisException
+
 from ledgerloom.operators.store import current_store
 from ledgerloom.schemas import STORED_FILINGS
 from ledgerloom.sources.versions import publish
@@ -37,6 +39,14 @@ def read_filings(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*[f.name for f in spark.createDataFrame([], STORED_FILINGS).schema.fields])
 
 
+def has_filings(spark: SparkSession, root: str) -> bool:
+    """Whether any run has written under ``root``."""
+    try:
+        return not read_filings(spark, root).isEmpty()
+    except AnalysisException:
+        return False
+
+
 def compact(spark: SparkSession, root: str, target: str) -> str:
     """Publish the current version of every key as a new version of ``target``; returns its folder."""
     current = current_store(read_filings(spark, root)).withColumn("report_year", F.year("report_date"))

@@ -74,23 +74,23 @@ def _choose(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
             prev = seen.get(row.message_id)
             body_date = None if row.filing_date is None or pd.isna(row.filing_date) else str(row.filing_date)[:10]
             if prev is None:
-                seen[row.message_id] = [sent, body_date, row.accession_number, row.ticker]
+                seen[row.message_id] = [sent, body_date, row.accession_number, row.ticker, row.family, row.cik]
             elif sent is not None and (prev[0] is None or sent < prev[0]):
                 prev[0] = sent
     state.update((json.dumps(seen),))
 
     def rank(v):
         fd = v[1] or (v[0][:10] if v[0] else None)
-        return (fd or "", v[2] or "", v[3] or "")
+        return (fd or "", v[2] or "", v[3] or "", v[4], v[5])
 
     best = max(seen.values(), key=rank)
-    family, cik, report_date, undated_key = key
+    _, _, report_date, undated_key = key
     filing_date = best[1] or (best[0][:10] if best[0] else None)
     yield pd.DataFrame(
         [
             {
-                "family": family,
-                "cik": cik,
+                "family": best[4],
+                "cik": best[5],
                 "report_date": report_date,
                 "undated_key": undated_key,
                 "accession_number": best[2],
@@ -114,13 +114,12 @@ def dedupe_stream(messages: DataFrame, store_manifest_reader, out: str, checkpoi
         family_of("form_type").alias("family"),
         "cik",
         "report_date",
-        F.when(F.col("report_date").isNull(), F.col("accession_number")).alias("undated_key"),
         "accession_number",
         "ticker",
         "filing_date",
         "sent_at",
     )
-    winners = items.groupBy("family", "cik", "report_date", "undated_key").applyInPandasWithState(
+    winners = items.withColumns(queue.item_key()).groupBy(*queue.item_key()).applyInPandasWithState(
         _choose, WINNER_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
@@ -133,7 +132,7 @@ def dedupe_stream(messages: DataFrame, store_manifest_reader, out: str, checkpoi
 
 def read_dedupe(spark: SparkSession, out: str) -> DataFrame:
     batches = read_batches(spark, out)
-    current = latest_per_key(batches, [*STORE_KEY, "undated_key"])
+    current = latest_per_key(batches.withColumns(queue.item_key()), list(queue.item_key()))
     return current.select(
         *STORE_KEY, "accession_number", "ticker", "filing_date", "status", "process"
     )
