@@ -17,12 +17,13 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import date_text, explode_entries
+from ledgerloom.functions.columns import date_text, explode_entries, json_entries
 from ledgerloom.operators import accounting, changes, mappings, responses
 from ledgerloom.functions.ordering import keep_last
 from ledgerloom.operators.inference import infer_once, with_logged_answers
 from ledgerloom.operators.store import STORE_KEY
 from ledgerloom.schemas import FIELD_CODES
+from ledgerloom.session import run_folder
 
 
 def field_catalog(dictionary: DataFrame) -> Column:
@@ -69,6 +70,8 @@ def mapped_rows(recovered: DataFrame, facts: DataFrame, written_at: dt.datetime)
     ``recovered`` is :func:`ledgerloom.operators.responses.extract_json`
     output without errors, one row per filing with its ``n_tags``.
     """
+    # Two filings of one key: the greater accession is stored, as a reader of the store would choose.
+    recovered = keep_last(recovered, STORE_KEY, ["accession_number"])
     entries = explode_entries(
         recovered.select(*STORE_KEY, F.col("accession_number").alias("accession"), "entries")
     )
@@ -93,8 +96,7 @@ def mapped_rows(recovered: DataFrame, facts: DataFrame, written_at: dt.datetime)
         F.when(F.col("n_tags") > 0, F.lit("ok")).otherwise(F.lit("no_xbrl")).alias("xbrl_status"),
     )
     rows = meta.join(derived, filing, "left").join(residuals, filing, "left")
-    # Two filings of one key: the greater accession is stored, as a reader of the store would choose.
-    return keep_last(rows, STORE_KEY, ["accession"]).select(
+    return rows.select(
         *STORE_KEY,
         date_text("report_date").alias("datadate"),
         "accession",
@@ -146,7 +148,11 @@ def map_filings(
         prompts = with_logged_answers(prompts, answers, "map")
     answered = infer_once(spark, prompts, backends, responses_path, **infer_options)
     recovered = responses.extract_json(answered.withColumnRenamed("error", "model_error"), text="text")
-    recovered = recovered.withColumn("failure", F.coalesce("model_error", "error"))
+    recovered = recovered.select(*FILING_KEY, "n_tags", "json", F.coalesce("model_error", "error").alias("failure"))
+    # Rows and outcomes both need the recovered objects: write them once.
+    path = run_folder(spark, "recovered")
+    recovered.write.parquet(path)
+    recovered = spark.read.schema(recovered.schema).parquet(path).withColumn("entries", json_entries("json"))
     rows = mapped_rows(recovered.filter(F.col("failure").isNull()), facts, written_at)
     outcome = recovered.select(*FILING_KEY, "failure", F.lit(True).alias("answered"))
     failure = F.when(F.col("report_date").isNull(), F.lit("no report date to store the filing under")).otherwise(
