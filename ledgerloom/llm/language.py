@@ -108,26 +108,83 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return Profiles(languages, known, ranks)
 
 
-def nearest(profiles: Profiles, found: np.ndarray, row: np.ndarray, rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+class KnownGrams:
+    """Finds the n-grams of any profile in texts, by tables over the letters that occur in them.
+
+    ``single``, ``pair`` and ``triple`` give an n-gram's place among the known
+    ones, or their number if it is not known.  A triple is looked up by its
+    first two letters (``opening``) and the third.
+    """
+
+    def __init__(self, known: np.ndarray):
+        self.width = len(known)
+        mask = np.uint64((1 << 21) - 1)
+        chars = [(known >> np.uint64(shift) & mask).astype(np.int64) for shift in (0, 21, 42)]
+        alphabet = np.unique(np.concatenate(([0], *chars)))  # the blank comes first
+        self.size = len(alphabet) + 1  # the last one stands for all other letters
+        lower = letters()
+        at = np.minimum(np.searchsorted(alphabet, lower.astype(np.int64)), len(alphabet) - 1)
+        self.letter = np.where(alphabet[at] == lower, at, len(alphabet)).astype(np.int32)
+        a, b, c = (np.searchsorted(alphabet, x) for x in chars)
+        places = np.arange(self.width, dtype=np.int32)
+        long = known >> np.uint64(63) == 1
+        self.pair = np.full(self.size**2, self.width, np.int32)
+        self.pair[(a * self.size + b)[~long]] = places[~long]
+        self.single = self.pair[:: self.size].copy()  # a letter counts again where it ends a word
+        openings, which = np.unique((a * self.size + b)[long], return_inverse=True)
+        self.opening = np.zeros(self.size**2, np.int32)
+        self.opening[openings] = np.arange(1, len(openings) + 1)
+        self.triple = np.full((len(openings) + 1) * self.size, self.width, np.int32)
+        self.triple[(which + 1) * self.size + c[long]] = places[long]
+
+    def counts(self, texts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """How often each text holds each known n-gram, as ``grams`` finds them."""
+        rows = len(offsets) - 1
+        starts = np.concatenate(([0], np.cumsum((texts & 0xC0) != 0x80)))[offsets]
+        points = np.frombuffer(texts.tobytes().decode().encode("utf-32-le"), np.uint32)
+        codes = np.append(np.insert(self.letter[points], starts[:-1], 0), np.int32(0))
+        row = np.repeat(np.arange(rows, dtype=np.int32), np.diff(starts) + 1)
+        row = np.append(row, np.int32(max(rows - 1, 0)))
+        keep = codes != 0
+        keep[1:] |= codes[:-1] != 0
+        codes, row = codes[keep], row[keep].astype(np.int64) * (self.width + 1)
+        solid = codes != 0
+        pair = codes[:-1] * self.size + codes[1:]
+        triple = self.triple[self.opening[pair[:-1]] * self.size + codes[2:]]
+        cells = (
+            self.single[codes] + row,
+            self.pair[pair] + np.where(solid[:-1], row[:-1], row[1:]),
+            np.where(solid[1:-1], triple, self.width) + row[1:-1],
+        )
+        total = sum(np.bincount(c, minlength=rows * (self.width + 1)) for c in cells)
+        return total.reshape(rows, self.width + 1)[:, : self.width]
+
+
+def nearest(profiles: Profiles, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's nearest language (-1: none) and how near it is, from 0 to 1.
 
-    A text's known n-grams are ranked by frequency and the first ``size`` are
-    compared: each adds the difference between its rank in the text and in
-    the profile, or ``size`` if the profile lacks it.
+    ``counts`` holds a row of known n-grams per text.  They are ranked by
+    frequency and the first ``size`` are compared: each adds the difference
+    between its rank in the text and in the profile, or ``size`` if the
+    profile lacks it.
     """
-    if not len(profiles.known):
+    rows, width = counts.shape
+    if not width:
         return np.full(rows, -1), np.zeros(rows)
-    width = len(profiles.known)
-    at = np.minimum(np.searchsorted(profiles.known, found), width - 1)
-    hit = profiles.known[at] == found
-    counts = np.bincount(row[hit] * width + at[hit], minlength=rows * width).reshape(rows, width)
-    order = np.argsort(-counts, axis=1, kind="stable")[:, :size]
-    used = np.take_along_axis(counts, order, axis=1) > 0
-    place = np.arange(order.shape[1])
+    # One number per n-gram sorts by frequency, then by place.
+    keys = np.arange(width) - counts * width
+    keys.sort(axis=1)
+    keys = keys[:, :size]
+    used = keys < 0
+    order = keys % width
+    place = np.arange(order.shape[1], dtype=np.int32)
     apart = np.empty((len(profiles.languages), rows))
     for i, ranks in enumerate(profiles.ranks):
-        theirs = ranks[order]
-        apart[i] = (np.where(theirs < 0, size, np.minimum(np.abs(theirs - place), size)) * used).sum(axis=1)
+        far = np.where(ranks < 0, 1 << 30, ranks)[order]
+        far -= place
+        np.abs(far, out=far)
+        np.minimum(far, size, out=far)
+        apart[i] = far.sum(axis=1, where=used)
     compared = used.sum(axis=1)
     best = apart.argmin(axis=0)
     score = 1 - apart[best, np.arange(rows)] / np.maximum(compared * size, 1)
@@ -142,13 +199,14 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text", size: int
     shares no n-gram with any profile is ``und`` with score 0.
     """
     keep = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    rows = max(1, (1 << 23) // max(1, len(profiles.known)))
+    rows = max(1, (1 << 21) // max(1, len(profiles.known)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*profiles.languages, UNKNOWN], object)
+        known = KnownGrams(profiles.known)
         for batch in batches:
             for part in parts(batch.column(1), rows):
-                best, score = nearest(profiles, *grams(part.data, part.offsets), part.rows, size)
+                best, score = nearest(profiles, known.counts(part.data, part.offsets), size)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, part.rows), pa.array(names[best], pa.string()), pa.array(score)], ["row", "lang_pred", "score"])
 
     narrow = docs.select(F.struct(*keep).alias("row"), F.make_valid_utf8(F.coalesce(F.col(text), F.lit(""))).cast("binary").alias("text"))
