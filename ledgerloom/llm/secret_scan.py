@@ -22,7 +22,7 @@ TRAINING_ROWS = 20_000
 # A run of at least 16 key characters with a digit, and up to two words before and one after it.
 SHORTEST = 16
 CANDIDATE = rf"(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{{{SHORTEST},}}"
-IN_CONTEXT = rf"(?<!\S)(?:\S++\s++){{0,2}}?\S*?(?<![A-Za-z0-9+/_.=-]){CANDIDATE}\S*"
+IN_CONTEXT = rf"(?<!\S)(?:\S++\s++){{0,2}}?(?=\S{{{SHORTEST}}})\S*?(?<![A-Za-z0-9+/_.=-]){CANDIDATE}\S*"
 KEY_NAMES = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential|bearer|private)"
 PLAIN_NAMES = r"(?i)(commit|sha\d*|md5|checksum|digest|version|release|build|isbn|issn|doi|order|invoice|tracking|uuid|guid|card|phone|tel|serial|id)\W*$"
 FEATURES = ["length", "transitions", "digits", "capitals", "distinct", "dictionary", "path_marks", "key_name", "plain_name", "assigned", "sample_path"]
