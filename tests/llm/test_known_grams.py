@@ -1,0 +1,23 @@
+"""Table lookups of n-grams find what a plain count of them finds."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from ledgerloom.llm.language import KnownGrams, grams
+
+TEXTS = ["The cat sat on the mat", "", "a", " 12 -- ", "Ünder Österreich, ß!", "漢字 かな 漢字", "x\U00010400y a\tb\nthe THE", "the" * 50]
+
+
+@pytest.mark.parametrize("learnt_from", [TEXTS, TEXTS[:1], TEXTS[5:6], [""]])
+def test_counts_equal_plain_counts(learnt_from):
+    def packed(texts):
+        raw = [t.encode() for t in texts]
+        return np.frombuffer(b"".join(raw), np.uint8), np.concatenate(([0], np.cumsum([len(r) for r in raw]))).astype(np.int64)
+
+    known = np.unique(grams(*packed(learnt_from))[0])
+    known = known[known != 0]
+    found, row = grams(*packed(TEXTS))
+    expected = [[int(((found == code) & (row == i)).sum()) for code in known] for i in range(len(TEXTS))]
+    assert KnownGrams(known).counts(*packed(TEXTS)).tolist() == expected
