@@ -19,11 +19,13 @@ from ledgerloom.llm.saved import saved
 MASK = "[SECRET]"
 DICTIONARY_WORDS, DICTIONARY_SAMPLE = 3000, 2000
 TRAINING_ROWS = 20_000
-# A run of at least 16 key characters with a digit, and up to two words before and one after it.
+# A run of at least 16 key characters with a digit.
 SHORTEST = 16
-CANDIDATE = rf"(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{{{SHORTEST},}}"
-IN_CONTEXT = rf"(?<!\S)(?:\S++\s++){{0,2}}?(?=\S{{{SHORTEST}}})\S*?(?<![A-Za-z0-9+/_.=-]){CANDIDATE}\S*"
-KEY_NAMES = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential|bearer|private)"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/_.-]{{{SHORTEST}}})(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]++"
+MARK = "\x01"  # set around candidates
+# Up to two words before a candidate, but nothing of another field or parameter.
+NEAR = r"(?:[^\s,;{}&]+\s+){0,2}[^\s,;{}&]*$"
+KEY_NAMES = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential|bearer|private|(?<![a-z])key(?![a-z]))"
 PLAIN_NAMES = r"(?i)(commit|sha\d*|md5|checksum|digest|version|release|build|isbn|issn|doi|order|invoice|tracking|uuid|guid|card|phone|tel|serial|id)\W*$"
 FEATURES = ["length", "transitions", "digits", "capitals", "distinct", "dictionary", "path_marks", "key_name", "plain_name", "assigned", "sample_path"]
 
@@ -48,21 +50,21 @@ def common_words(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Co
 
 
 def candidates(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
-    """Every distinct candidate of every distinct text, with its surroundings.
+    """Every candidate of every text, with its surroundings.
 
-    Returns ``text_hash``, ``candidate``, ``before``, ``path`` and ``docs`` with
-    the input rows' other columns left out; a null text has none.
+    Returns ``text_hash``, ``path``, ``candidate`` and ``before`` with the input
+    rows' other columns left out; a null text has none.
     """
-    found = F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(IN_CONTEXT), F.lit(0))))
-    split = rf"^(.*?)(?<![A-Za-z0-9+/_.=-])({CANDIDATE})"
-    # A name and its equals sign belong to the surroundings: name=value.
-    value = F.regexp_replace(F.regexp_extract("context", "(?s)" + split, 2), r"^[A-Za-z_.-]{2,}=+(?=.)", "")
+    marked = F.regexp_replace(F.translate(text, MARK, " "), CANDIDATE, f"{MARK}$0{MARK}")
+    parts = docs.select(F.xxhash64(text).alias("text_hash"), (F.col(path) if path else F.lit("")).cast("string").alias("path"), F.split(marked, MARK).alias("parts"))
+    part = lambda i: F.coalesce(F.get("parts", i), F.lit(""))
+    # Every second part is a candidate.  A long name before a value is one too, so it is read with what follows it.
+    places = F.filter(F.sequence(F.lit(0), F.size("parts") - 1), lambda i: i % 2 == 1)
+    found = F.transform(places, lambda i: F.struct(part(i).alias("candidate"), F.substring(F.concat(part(i - 2), part(i - 1)), -80, 80).alias("before")))
     return (
-        docs.select(F.xxhash64(text).alias("text_hash"), (F.col(path) if path else F.lit("")).cast("string").alias("path"), found.alias("context"))
-        .withColumn("candidate", F.regexp_replace(value, r"[.=-]+$", ""))
+        parts.select("text_hash", "path", F.explode_outer(found).alias("found"))
+        .select("text_hash", "path", F.regexp_replace("found.candidate", r"[.-]+$", "").alias("candidate"), F.regexp_extract("found.before", NEAR, 0).alias("before"))
         .filter(F.length("candidate") >= SHORTEST)
-        .withColumn("before", F.expr("substring(context, 1, locate(candidate, context) - 1)"))
-        .select("text_hash", "path", "candidate", "before")
     )
 
 
