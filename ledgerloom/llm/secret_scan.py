@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.saved import saved
 
 MASK = "[SECRET]"
-DICTIONARY_WORDS, DICTIONARY_SAMPLE = 3000, 2000
+DICTIONARY_WORDS = 3000
 TRAINING_ROWS = 20_000
 KEY_NAMES = r"(?i:pass(?:word|wd|phrase|code)?|pwd|secrets?|tokens?|api[_-]?key|access[_-]?key|auth(?:orization)?|credentials?|bearer|private|(?<![a-z])key)(?![a-z])"
 # Shortest value after a key name or an assignment, and shortest run of key characters anywhere else.
@@ -44,16 +44,10 @@ PLAIN_NAMES = r"(?i)(commit|sha\d*|md5|checksum|digest|version|release|build|isb
 FEATURES = ["length", "transitions", "digits", "capitals", "distinct", "dictionary", "signs", "path_marks", "key_name", "plain_name", "assigned", "sample_path"]
 
 
-def common_words(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Column:
-    """An array literal of the most frequent words of three letters or more.
-
-    Counted on about ``DICTIONARY_SAMPLE`` documents chosen by a hash.
-    """
-    total = docs.count()
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(9), F.col(key)), 11) / F.lit(float(1 << 53))
+def common_words(docs: DataFrame, text: str = "text") -> Column:
+    """An array literal of the ``DICTIONARY_WORDS`` most frequent words of three letters or more."""
     rows = (
-        docs.filter(draw * total < DICTIONARY_SAMPLE)
-        .select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
+        docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
         .groupBy("word")
         .count()
         .orderBy(F.col("count").desc(), "word")
@@ -190,14 +184,14 @@ def train(labelled: DataFrame, dictionary: Column, trees: int = 40, depth: int =
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(bounded)
 
 
-def scan(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text", key: str = "doc_id", path: str | None = None, least: float = 0.5) -> DataFrame:
+def scan(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text", path: str | None = None, least: float = 0.5) -> DataFrame:
     """Secrets of every distinct text: ``text_hash``, ``secret`` and ``score``.
 
     ``score`` is the forest's probability; findings below ``least`` are false
     positives and left out.  ``text_hash`` is ``xxhash64`` of the text, so
     copies of a text share their findings whatever their keys.
     """
-    dictionary = common_words(docs, text, key)
+    dictionary = common_words(docs, text)
     model = train(labelled if labelled is not None else starter_findings(docs.sparkSession, dictionary), dictionary)
     judged = model.transform(with_features(candidates(docs, text, path), dictionary))
     score = vector_to_array("probability")[1]
