@@ -41,7 +41,9 @@ MARK = "\x01"  # set around candidates
 # Up to two words before a candidate, but nothing of another field or parameter.
 NEAR = r"(?:[^\s,;{}&]+\s+){0,2}[^\s,;{}&]*$"
 PLAIN_NAMES = r"(?i)(commit|sha\d*|md5|checksum|digest|version|release|build|isbn|issn|doi|order|invoice|tracking|uuid|guid|card|phone|tel|serial|id)\W*$"
-FEATURES = ["length", "transitions", "digits", "capitals", "distinct", "dictionary", "signs", "path_marks", "key_name", "plain_name", "assigned", "sample_path"]
+# The next word, in the same field, may tell that a value is none to hide.
+SAID_AFTER = r"(?i)^[\"'`]?[\s(\[#/-]*(example|sample|placeholder|dummy|fake|checksum|digest|commit)\b"
+FEATURES = ["length", "transitions", "digits", "capitals", "distinct", "dictionary", "signs", "path_marks", "key_name", "plain_name", "assigned", "said_after", "sample_path"]
 
 
 def common_words(docs: DataFrame, text: str = "text") -> Column:
@@ -60,18 +62,18 @@ def common_words(docs: DataFrame, text: str = "text") -> Column:
 def candidates(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
     """Every candidate of every text, with its surroundings.
 
-    Returns ``text_hash``, ``path``, ``candidate`` and ``before`` with the input
-    rows' other columns left out; a null text has none.
+    Returns ``text_hash``, ``path``, ``candidate``, ``before`` and ``after`` with
+    the input rows' other columns left out; a null text has none.
     """
     marked = F.regexp_replace(F.translate(text, MARK, " "), CANDIDATE, f"$1$3{MARK}$2$4$5{MARK}")
     parts = docs.select(F.xxhash64(text).alias("text_hash"), (F.col(path) if path else F.lit("")).cast("string").alias("path"), F.split(marked, MARK).alias("parts"))
     part = lambda i: F.coalesce(F.get("parts", i), F.lit(""))
     # Every second part is a candidate.  A long name before a value is one too, so it is read with what follows it.
     places = F.filter(F.sequence(F.lit(0), F.size("parts") - 1), lambda i: i % 2 == 1)
-    found = F.transform(places, lambda i: F.struct(part(i).alias("candidate"), F.substring(F.concat(part(i - 2), part(i - 1)), -80, 80).alias("before")))
+    found = F.transform(places, lambda i: F.struct(part(i).alias("candidate"), F.substring(F.concat(part(i - 2), part(i - 1)), -80, 80).alias("before"), F.substring(part(i + 1), 1, 40).alias("after")))
     return (
         parts.select("text_hash", "path", F.explode_outer(found).alias("found"))
-        .select("text_hash", "path", F.regexp_replace("found.candidate", r"[.:=-]+$", "").alias("candidate"), F.regexp_extract("found.before", NEAR, 0).alias("before"))
+        .select("text_hash", "path", F.regexp_replace("found.candidate", r"[.:=-]+$", "").alias("candidate"), F.regexp_extract("found.before", NEAR, 0).alias("before"), "found.after")
         .filter(F.length("candidate") >= SHORTEST)
     )
 
@@ -93,6 +95,7 @@ def with_features(found: DataFrame, dictionary: Column) -> DataFrame:
         "key_name": F.col("before").rlike(KEY_NAMES).cast("int"),
         "plain_name": F.col("before").rlike(PLAIN_NAMES).cast("int"),
         "assigned": F.col("before").rlike(rf"[:=]>?\s*{QUOTES}*$").cast("int"),
+        "said_after": (F.col("after").rlike(SAID_AFTER) if "after" in found.columns else F.lit(False)).cast("int"),
         "sample_path": F.coalesce(F.col("path").rlike(r"(?i)(^|[/_.-])(test|example|sample|fixture|mock|dummy)"), F.lit(False)).cast("int"),
     }
     return found.withColumns({name: value.cast("double") for name, value in columns.items()})
@@ -166,7 +169,11 @@ def starter_findings(spark: SparkSession, dictionary: Column, rows: int = 16_000
         (0, F.lit("token = "), F.concat_ws(".", word(2), word(3), word(4))),
         (0, F.concat(word(1), F.lit(" ")), F.repeat(F.lit("-"), 30)),
     ]
-    made = [F.struct(F.lit(float(label)).alias("label"), before.alias("before"), value.alias("candidate"), F.lit("").alias("path")) for label, before, value in cases]
+    # In places for samples, or called one by the next word, even a well-formed value is none to hide.
+    place = pick(6, F.lit(6))
+    path = F.when(place == 1, F.concat(F.lit("tests/fixtures/"), word(5))).when(place < 5, F.concat(F.lit("src/"), word(5))).otherwise("")
+    after = F.when(place == 2, F.lit(" (example)")).otherwise(F.concat(F.lit(" "), word(5)))
+    made = [F.struct(F.when(place > 2, float(label)).otherwise(0.0).alias("label"), before.alias("before"), value.alias("candidate"), after.alias("after"), path.alias("path")) for label, before, value in cases]
     # One row in turn for each case; the others stay null.
     turn = F.col("id") % len(cases)
     chosen = F.coalesce(*[F.when(turn == i, case) for i, case in enumerate(made)])
@@ -176,7 +183,8 @@ def starter_findings(spark: SparkSession, dictionary: Column, rows: int = 16_000
 def train(labelled: DataFrame, dictionary: Column, trees: int = 40, depth: int = 8) -> PipelineModel:
     """A forest over at most ``TRAINING_ROWS`` of the labelled findings, taken by hash.
 
-    ``labelled`` has ``candidate``, ``before``, ``path`` and ``label`` (1: a secret).
+    ``labelled`` has ``candidate``, ``before``, ``path``, ``label`` (1: a secret)
+    and, if known, the text ``after``.
     """
     rows = with_features(labelled, dictionary).select(*FEATURES, "label", F.xxhash64("candidate", "before").alias("draw"))
     bounded = saved(rows.orderBy("draw", *FEATURES).limit(TRAINING_ROWS).drop("draw"), "secret-training")
