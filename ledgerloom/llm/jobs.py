@@ -110,12 +110,21 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     return language.identify(docs.select("doc_id", "text"), profiles).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def starts_of(part: str, text: str) -> F.Column:
+    """Where ``part`` stands in ``text``, from 1, without overlaps."""
+    size = F.length(part)
+    between = F.split(F.col(text), F.concat(F.lit(r"\Q"), F.col(part), F.lit(r"\E")), -1)
+    first = F.struct(F.lit(1).alias("next"), F.array().cast("array<int>").alias("starts"))
+    step = lambda done, piece: F.struct((done.next + F.length(piece) + size).alias("next"), F.concat(done.starts, F.array(done.next + F.length(piece))).alias("starts"))
+    return F.aggregate(F.slice(between, F.lit(1), F.size(between) - 1), first, step, lambda done: done.starts)
+
+
 def find_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Every secret in every document, where it first stands and how sure the forest is."""
+    """Every place of a secret in every document and how sure the forest is."""
     docs = documents(spark, root)
     secrets = secret_scan.scan(docs, path="source")
     return (
         docs.select("doc_id", "text", F.xxhash64("text").alias("of"))
         .join(secrets, F.col("of") == F.col("text_hash"))
-        .select("doc_id", F.position("secret", "text").alias("start"), F.length("secret").alias("length"), "secret", "score")
+        .select("doc_id", F.explode(starts_of("secret", "text")).alias("start"), F.length("secret").alias("length"), "secret", "score")
     )
