@@ -82,7 +82,7 @@ class Stretches:
 
 @dataclass
 class Words:
-    """Words of a part between ASCII white space."""
+    """Words of a part, by default between ASCII white space."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -92,8 +92,9 @@ class Words:
         return mixed(Stretches(CODES[data]).raw(self.starts, self.ends))
 
 
-def words(part: Part) -> Words:
-    inside = ~SPACE[part.data]
+def words(part: Part, apart: np.ndarray = SPACE) -> Words:
+    """Runs of bytes that ``apart`` does not mark."""
+    inside = ~apart[part.data]
     edges = np.zeros(len(inside) + 1, bool)  # a text's first byte never continues a word
     edges[part.offsets] = True
     opens, closes = inside.copy(), inside.copy()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import language, mixing, packing, passages, quality, secret_scan, sharding, simhash, suffixes, topk
+from ledgerloom.llm import language, manifest, mixing, packing, passages, quality, resampling, secret_scan, sharding, simhash, suffixes, topk, url_rules
 from ledgerloom.llm.saved import saved
 from ledgerloom.session import prepare
 from ledgerloom.sources.tables import read_table
@@ -128,3 +128,35 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
         .join(secrets, F.col("of") == F.col("text_hash"))
         .select("doc_id", F.explode(starts_of("secret", "text")).alias("start"), F.length("secret").alias("length"), "secret", "score")
     )
+
+
+URL_RULES = """
+    VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'), ('net', '/fr/', 'block')
+    AS rules(host, path, verdict)
+"""
+
+
+def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path and the verdict of the longest fitting rule for every page; pages without one are allowed."""
+    pages = read_table(prepare(spark), root, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, spark.sql(f"SELECT * FROM {URL_RULES}")).drop("url")
+
+
+def draw_benchmark_like(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of all documents of 20 words or more, drawn by their likeness to the benchmark's texts."""
+    docs = documents(spark, root).select("doc_id", "text")
+    scores = resampling.scored(docs, read_table(spark, root, "benchmark")).drop("text")
+    return resampling.draw(scores).select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def verify_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A manifest of all documents, and which rows of an altered copy it still vouches for.
+
+    The copy is made up for the check: every third document, by a hash of its
+    id, has lost its capitals.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    hashed = documents(spark, root).withColumn("leaf", manifest.row_digest(*fields, F.col("text")))
+    claimed = F.when(altered, manifest.row_digest(*fields, url_rules.lower_ascii(F.col("text")))).otherwise(F.col("leaf"))
+    return manifest.verified(manifest.build_manifest(hashed.select("doc_id", "lang", "leaf", claimed.alias("claimed"))), "claimed").drop("lang", "claimed")
