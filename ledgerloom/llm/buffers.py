@@ -104,6 +104,16 @@ def words(part: Part, apart: np.ndarray = SPACE) -> Words:
     return Words(starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, part.offsets))
 
 
+def numbered(data: np.ndarray, found: Words) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The distinct words and, for each word, its place among them."""
+    lengths = found.ends - found.starts
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    letters = data[np.repeat(found.starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
+    column = pa.BinaryArray.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters)])
+    coded = column.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+
+
 def sliding_least(values: np.ndarray, size: int) -> np.ndarray:
     """The least value of every window of ``size``."""
     reach = 1

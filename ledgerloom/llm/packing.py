@@ -10,9 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.buffers import Part, numbered, parts, words
 from ledgerloom.llm.saved import saved
 
 KNOWN_CHUNKS = 350_000  # remembered per worker, twice over; forgetting them only costs time
+CHUNKS_AT_ONCE = 50  # longer texts take the tokenizer more time for each of their words
 GROUP_ITEMS = 100_000
 NEARLY_FULL = 0.995
 
@@ -29,28 +31,53 @@ class ChunkIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        special = ((n, t.content) for n, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
+        self.mark_id, self.mark = next(special, (None, ""))
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def learn(self, chunks: set[bytes]) -> None:
-        """Make all ``chunks`` known; those not used since the last turn are forgotten."""
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """Ids of each chunk.  They are encoded as one text with a special token between them, which is faster."""
+        texts = [c.decode() for c in chunks]
+        if self.mark:
+            ids = self.encode([f" {self.mark} ".join(texts)])[0]
+            cuts = np.flatnonzero(ids == self.mark_id).tolist()
+            if len(cuts) == len(chunks) - 1:  # else a chunk holds the special token itself
+                data = ids.tobytes()
+                return [data[4 * a : 4 * b] for a, b in zip([0, *(c + 1 for c in cuts)], [*cuts, len(ids)])]
+        return [ids.tobytes() for ids in self.encode(texts)]
+
+    def learnt(self, chunks: list[bytes]) -> list[bytes]:
+        """Ids of chunks that are not known, which they are from now on; the oldest ones are forgotten."""
+        ids = list(map(self.older.get, chunks))
+        new = [i for i, own in enumerate(ids) if own is None]
+        for at in range(0, len(new), CHUNKS_AT_ONCE):
+            some = new[at : at + CHUNKS_AT_ONCE]
+            for i, own in zip(some, self.encode_chunks([chunks[i] for i in some])):
+                ids[i] = own
         if len(self.known) + len(chunks) > KNOWN_CHUNKS:
             self.older, self.known = self.known, {}
-        self.known.update((c, self.older[c]) for c in chunks if c in self.older)
-        new = [c for c in chunks if c not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            found = self.tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
-            self.known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in found)))
-
-    def __call__(self, text: bytes) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
-        chunks = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, chunks))
-        except KeyError:
-            self.learn(set(chunks))
-            return b"".join(map(self.known.__getitem__, chunks))
+        self.known.update(zip(chunks, ids))
+        return ids
+
+    def __call__(self, part: Part) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts of a part in a row, and where each text's begin."""
+        found = words(part)
+        vocabulary, chunk = numbered(part.data, found)
+        chunks = vocabulary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, chunks))
+        missing = [i for i, own in enumerate(ids) if own is None]
+        for i, own in zip(missing, self.learnt([chunks[i] for i in missing])):
+            ids[i] = own
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        own = sizes[chunk]
+        ends = np.concatenate(([0], np.cumsum(own)))
+        starts = (np.cumsum(sizes) - sizes)[chunk]
+        places = np.repeat(starts - ends[:-1], own) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(ids), "<u4")[places], ends[found.first]
 
 
 LOADED: dict[str, ChunkIds] = {}  # the worker's tokenizer, kept between tasks
@@ -78,23 +105,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = chunk_ids(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in parts(batch.column(1)):
                 row, piece, start, length, ids = [], [], [], [], []
-                for i, own in enumerate(part.column(1).to_pylist()):
-                    whole = encode(own or b"") + end
+                found, bounds = encode(part)
+                for i in range(part.rows):
+                    whole = found[bounds[i] : bounds[i + 1]].tobytes() + end
                     for n, cut in enumerate(range(0, len(whole), 4 * capacity)):
                         ids.append(whole[cut : cut + 4 * capacity])
-                        row.append(i)
+                        row.append(part.first + i)
                         piece.append(n)
                         start.append(cut // 4)
                         length.append(len(ids[-1]) // 4)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
+                    [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
                     ["key", "piece", "start", "length", "ids"],
                 )
 
-    narrow = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+    narrow = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     kind = dict(narrow.dtypes)["key"]
     return narrow.mapInArrow(run, f"key {kind}, piece int, start bigint, length bigint, ids binary").withColumnRenamed("key", key)
 
