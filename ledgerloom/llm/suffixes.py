@@ -27,55 +27,73 @@ def first_eight(data: np.ndarray) -> np.ndarray:
     return keys
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
+def stable_order(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Like ``argsort``, equal keys in their given order, for keys of so many bits.
+
+    Sorting numbers that carry their own place is many times faster than
+    sorting places, so that is done where both fit in one number.
+    """
+    places = len(keys).bit_length()
+    if bits + places > 63:
+        return np.argsort(keys, kind="stable")
+    packed = keys.astype(np.int64) << places | np.arange(len(keys))
+    packed.sort()
+    return packed & ((1 << places) - 1)
+
+
+def suffix_array(data: np.ndarray, depth: int | None = None) -> np.ndarray:
     """Starts of all suffixes in order, by Larsson-Sadakane refinement.
 
     A suffix's rank is the place where its group of equal beginnings starts.
     Groups are sorted by the rank of what follows the part already compared,
     which doubles each time; suffixes alone in their group are left out.
+    With ``depth``, suffixes that share so many bytes stay in text order.
     """
-    count = len(data)
-    keys = first_eight(data)
-    order = np.argsort(keys, kind="stable")
+    count, compared = len(data), min(5, depth or 5)
+    keys = first_eight(data) >> np.uint64(8 * (8 - compared))
+    order = stable_order(keys, 8 * compared)
     new = np.ones(count, bool)
     new[1:] = np.diff(keys[order]) != 0
     rank = np.empty(count, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(count), 0))
-    compared, places = 8, np.arange(count)
+    places = np.arange(count)
     while True:
         group = rank[order[places]]
         new = np.ones(len(places), bool)
         new[1:] = np.diff(group) != 0
         places = places[~(new & np.append(new[1:], True))]
-        if not len(places):
+        if not len(places) or compared == depth:
             return order
+        step = compared if depth is None else min(compared, depth - compared)
         members = order[places]
-        group, ahead = rank[members], members + compared
-        # Past the end the shorter suffix comes first.
-        follows = np.where(ahead < count, rank[np.minimum(ahead, count - 1)], count - 1 - ahead)
-        arranged = np.lexsort((follows, group))
-        members, group, follows = members[arranged], group[arranged], follows[arranged]
-        order[places] = members
+        group, ahead = rank[members], members + step
         new = np.ones(len(places), bool)
-        new[1:] = (np.diff(group) != 0) | (np.diff(follows) != 0)
+        new[1:] = np.diff(group) != 0
+        # Past the end the shorter suffix comes first.
+        follows = np.where(ahead < count, rank[np.minimum(ahead, count - 1)], count - 1 - ahead) + step
+        width = int(count + step).bit_length()
+        keys = (np.cumsum(new) - 1) << width | follows
+        arranged = stable_order(keys, width + int(new.sum()).bit_length())
+        order[places] = members = members[arranged]
+        new[1:] = np.diff(keys[arranged]) != 0
         rank[members] = places[np.maximum.accumulate(np.where(new, np.arange(len(places)), 0))]
-        compared *= 2
+        compared += step
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Bytes that each suffix in ``order`` shares with the one before it (Kasai).
 
     In text order a suffix shares at least one byte less than its predecessor
-    did.  It shares exactly that when the bytes before it and before its
-    neighbour are equal, so only the other suffixes are compared, eight bytes
-    at a time, and the rest follow by counting down.
+    did.  It shares exactly that when their neighbours follow each other too,
+    so only the other suffixes are compared, eight bytes at a time, and the
+    rest follow by counting down.
     """
     count = len(data)
     before = np.empty(count, np.int64)
     before[order[1:]], before[order[:1]] = order[:-1], -1
     at = np.arange(count)
     follows = (at > 0) & (before > 0)
-    follows[follows] = (data[at[follows] - 1] == data[before[follows] - 1]) & (before[at[follows] - 1] >= 0)
+    follows[follows] = (data[at[follows] - 1] == data[before[follows] - 1]) & (before[at[follows] - 1] == before[follows] - 1)
     heads = np.flatnonzero(~follows)
     keys = np.concatenate((first_eight(data), np.zeros(1, np.uint64)))
     shared = np.zeros(count, np.int64)
@@ -108,7 +126,7 @@ class Shard:
         self.whole = np.ones(len(self.data), bool)  # places that start a whole window of their piece
         tails = self.ends[:, None] - np.arange(1, size)
         self.whole[tails[tails >= 0]] = False
-        order = suffix_array(self.data)
+        order = suffix_array(self.data, size)
         self.shared = common_prefixes(self.data, order)
         self.places = np.flatnonzero(self.whole[order])
         self.sorted = order[self.places]
