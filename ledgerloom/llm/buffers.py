@@ -34,16 +34,16 @@ class Part:
         return self.data[self.offsets[row] : self.offsets[row + 1]].tobytes()
 
 
-def parts(column: pa.BinaryArray, rows: int = 1 << 30) -> Iterator[Part]:
-    """Split a binary column without nulls into parts of about ``PART_BYTES`` and at most ``rows`` texts."""
+def parts(column: pa.BinaryArray, size: int = PART_BYTES) -> Iterator[Part]:
+    """Split a binary column without nulls into parts of about ``size`` bytes."""
     if not len(column):
         return
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PART_BYTES, "right")) - 1)
-        last = min(last, first + rows, len(column))
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = min(last, len(column))
         yield Part(first, last - first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 

@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.buffers import parts
+from ledgerloom.llm.buffers import mixed, parts
 from ledgerloom.llm.saved import saved
 
 PROFILE = 400  # n-grams of a profile, and of a document that are compared
 SAMPLE = 2000  # labelled documents per language, on average, that profiles are learnt from
 UNKNOWN = "und"
+AT_ONCE = 1 << 18  # bytes of text; their n-grams take about a hundred times the room
 LETTERS: list[np.ndarray] = []  # made once per worker
 
 
@@ -43,6 +44,7 @@ def grams(texts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     row = np.append(np.insert(row, starts[:-1], np.arange(len(offsets) - 1)), len(offsets) - 2)
     keep = codes != 0
     keep[1:] |= codes[:-1] != 0
+    keep[0] = True  # the blank before the first word of all
     codes, row = codes[keep], row[keep]
     solid = codes != 0
     pair = codes[:-1] | codes[1:] << np.uint64(21)
@@ -108,84 +110,53 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return Profiles(languages, known, ranks)
 
 
-class KnownGrams:
-    """Finds the n-grams of any profile in texts, by tables over the letters that occur in them.
+def ranked_grams(texts: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The ``size`` most frequent n-grams of each text: their hash, row and rank, and how many bits the hashes lack.
 
-    ``single``, ``pair`` and ``triple`` give an n-gram's place among the known
-    ones, or their number if it is not known.  A triple is looked up by its
-    first two letters (``opening``) and the third.
+    Equally frequent n-grams are in order of their hashes.
     """
-
-    def __init__(self, known: np.ndarray):
-        self.width = len(known)
-        mask = np.uint64((1 << 21) - 1)
-        chars = [(known >> np.uint64(shift) & mask).astype(np.int64) for shift in (0, 21, 42)]
-        alphabet = np.unique(np.concatenate(([0], *chars)))  # the blank comes first
-        self.size = len(alphabet) + 1  # the last one stands for all other letters
-        lower = letters()
-        at = np.minimum(np.searchsorted(alphabet, lower.astype(np.int64)), len(alphabet) - 1)
-        self.letter = np.where(alphabet[at] == lower, at, len(alphabet)).astype(np.int32)
-        a, b, c = (np.searchsorted(alphabet, x) for x in chars)
-        places = np.arange(self.width, dtype=np.int32)
-        long = known >> np.uint64(63) == 1
-        self.pair = np.full(self.size**2, self.width, np.int32)
-        self.pair[(a * self.size + b)[~long]] = places[~long]
-        self.single = self.pair[:: self.size].copy()  # a letter counts again where it ends a word
-        openings, which = np.unique((a * self.size + b)[long], return_inverse=True)
-        self.opening = np.zeros(self.size**2, np.int32)
-        self.opening[openings] = np.arange(1, len(openings) + 1)
-        self.triple = np.full((len(openings) + 1) * self.size, self.width, np.int32)
-        self.triple[(which + 1) * self.size + c[long]] = places[long]
-
-    def counts(self, texts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """How often each text holds each known n-gram, as ``grams`` finds them."""
-        rows = len(offsets) - 1
-        starts = np.concatenate(([0], np.cumsum((texts & 0xC0) != 0x80)))[offsets]
-        points = np.frombuffer(texts.tobytes().decode().encode("utf-32-le"), np.uint32)
-        codes = np.append(np.insert(self.letter[points], starts[:-1], 0), np.int32(0))
-        row = np.repeat(np.arange(rows, dtype=np.int32), np.diff(starts) + 1)
-        row = np.append(row, np.int32(max(rows - 1, 0)))
-        keep = codes != 0
-        keep[1:] |= codes[:-1] != 0
-        codes, row = codes[keep], row[keep].astype(np.int64) * (self.width + 1)
-        solid = codes != 0
-        pair = codes[:-1] * self.size + codes[1:]
-        triple = self.triple[self.opening[pair[:-1]] * self.size + codes[2:]]
-        cells = (
-            self.single[codes] + row,
-            self.pair[pair] + np.where(solid[:-1], row[:-1], row[1:]),
-            np.where(solid[1:-1], triple, self.width) + row[1:-1],
-        )
-        total = sum(np.bincount(c, minlength=rows * (self.width + 1)) for c in cells)
-        return total.reshape(rows, self.width + 1)[:, : self.width]
-
-
-def nearest(profiles: Profiles, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's nearest language (-1: none) and how near it is, from 0 to 1.
-
-    ``counts`` holds a row of known n-grams per text.  They are ranked by
-    frequency and the first ``size`` are compared: each adds the difference
-    between its rank in the text and in the profile, or ``size`` if the
-    profile lacks it.
+    codes, row = grams(texts, offsets)
+    width = np.uint64(len(offsets).bit_length())
+    found = codes != 0
+    keys = row[found].astype(np.uint64) << np.uint64(64) - width | mixed(codes[found]) >> width
+    keys.sort()
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    count, keys = np.diff(first, append=len(keys)), keys[first]
+    row = (keys >> np.uint64(64) - width).astype(np.int64)
+    places, most = np.arange(len(keys)), int(count.max(initial=0))
+    low, high = len(keys).bit_length(), most.bit_length()
+    if low + high + int(width) > 63:
+        order = np.lexsort((-count, row))
+    else:  # one number per n-gram sorts by row, frequency and hash
+        order = (row << high | most - count) << low | places
+        order.sort()
+        order &= (1 << low) - 1
+    rank = places - np.searchsorted(row, row)
+    top = rank < size
+    return keys[order[top]] & ~np.uint64(0) >> width, row[top], rank[top], int(width)
+
+
+def nearest(profiles: Profiles, texts: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's nearest language (-1: the text has no letters) and how near it is, from 0 to 1.
+
+    The ``size`` most frequent n-grams of a text are compared: each adds the
+    difference between its rank in the text and in the profile, or ``size``
+    if the profile lacks it.
     """
-    rows, width = counts.shape
-    if not width:
-        return np.full(rows, -1), np.zeros(rows)
-    # One number per n-gram sorts by frequency, then by place.
-    keys = np.arange(width) - counts * width
-    keys.sort(axis=1)
-    keys = keys[:, :size]
-    used = keys < 0
-    order = keys % width
-    place = np.arange(order.shape[1], dtype=np.int32)
+    rows = len(offsets) - 1
+    gram, row, rank, width = ranked_grams(texts, offsets, size)
+    known = mixed(profiles.known.copy()) >> np.uint64(width)
+    order = np.argsort(known)
+    place = np.minimum(np.searchsorted(known[order], gram), max(len(known) - 1, 0))
+    shared = np.flatnonzero(known[order][place] == gram) if len(known) else place[:0]
+    place, compared = order[place[shared]], np.bincount(row, minlength=rows)
     apart = np.empty((len(profiles.languages), rows))
     for i, ranks in enumerate(profiles.ranks):
-        far = np.where(ranks < 0, 1 << 30, ranks)[order]
-        far -= place
-        np.abs(far, out=far)
-        np.minimum(far, size, out=far)
-        apart[i] = far.sum(axis=1, where=used)
-    compared = used.sum(axis=1)
+        there = ranks[place]
+        nearer = np.where(there < 0, 0, size - np.minimum(np.abs(there - rank[shared]), size))
+        apart[i] = compared * size - np.bincount(row[shared], nearer, rows)
+    if not len(apart):
+        return np.full(rows, -1), np.zeros(rows)
     best = apart.argmin(axis=0)
     score = 1 - apart[best, np.arange(rows)] / np.maximum(compared * size, 1)
     return np.where(compared > 0, best, -1), np.where(compared > 0, score, 0.0)
@@ -195,18 +166,17 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text", size: int
     """Add ``lang_pred`` and ``score`` to ``docs``, replacing such columns.
 
     ``score`` is 1 for a text whose n-grams rank as in the profile and 0 for
-    one that shares none with it.  A text that is null, has no letters or
-    shares no n-gram with any profile is ``und`` with score 0.
+    one that shares none with it, which is still given the first language.
+    Only a text that is null or has no letters is ``und``, with score 0; so is
+    every text if no language was learnt.
     """
     keep = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    rows = max(1, (1 << 21) // max(1, len(profiles.known)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*profiles.languages, UNKNOWN], object)
-        known = KnownGrams(profiles.known)
         for batch in batches:
-            for part in parts(batch.column(1), rows):
-                best, score = nearest(profiles, known.counts(part.data, part.offsets), size)
+            for part in parts(batch.column(1), AT_ONCE):
+                best, score = nearest(profiles, part.data, part.offsets, size)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, part.rows), pa.array(names[best], pa.string()), pa.array(score)], ["row", "lang_pred", "score"])
 
     narrow = docs.select(F.struct(*keep).alias("row"), F.make_valid_utf8(F.coalesce(F.col(text), F.lit(""))).cast("binary").alias("text"))
