@@ -20,6 +20,7 @@ MOST = 2.0  # no document is taken more often than this
 TOLERANCE = 1e-3  # of the target, before rounding; rounding then makes up the rest
 NEWTON_STEPS = 60
 BINS, PASSES = 256, 3
+NEAR, ROUNDS = 1e-3, 6  # how far from its target a source may stay, and how often that is mended
 
 
 def word_count(text: Column) -> Column:
@@ -162,6 +163,82 @@ def cuts(documents: DataFrame, fitted: DataFrame, seed: int) -> DataFrame:
     return saved(state.select(*fitted.columns, nearest.alias("cut")), "mix-cuts")
 
 
+def cut_copies(key: Column, size: Column, seed: int) -> Column:
+    """Copies of a document by its source's tilt and cut alone."""
+    tilted = rate(size, F.col("tilt"), F.col("scale"))
+    one_more = F.coalesce(margin(key, size, tilted, seed) < F.col("cut"), F.lit(False))
+    return F.when(size > 0, F.floor(tilted) + one_more.cast("int")).otherwise(1).cast("int")
+
+
+def times(keys: str, key: Column) -> Column:
+    """How often a list of keys holds ``key``."""
+    return F.size(F.filter(keys, lambda one: one.eqNullSafe(key)))
+
+
+def settled(documents: DataFrame, fitted: DataFrame, seed: int) -> DataFrame:
+    """Add ``more`` and ``fewer`` to each source: keys of documents to take once more or once less.
+
+    At the cut a single long document can leave a small source far from its
+    target.  Each round changes at most two documents of every source that is
+    still ``NEAR`` off: one more copy of one and one less of another, chosen
+    so that the rest is least.  With sizes in order, the best partner of a
+    document stands next to it.
+    """
+    keys = f"array<{dict(documents.dtypes)['key']}>"
+    copies = cut_copies(F.col("key"), F.col("size"), seed)
+    placed = documents.withColumnRenamed("source", "of").join(fitted, F.col("of").eqNullSafe(F.col("source")))
+    taken = placed.groupBy("of").agg(F.sum(copies * F.col("size")).alias("taken"))
+    state = saved(
+        fitted.join(taken, F.col("source").eqNullSafe(F.col("of"))).select(
+            *fitted.columns, (F.col("target") - F.col("taken")).alias("gap"), F.array().cast(keys).alias("more"), F.array().cast(keys).alias("fewer")
+        ),
+        "mix-settled",
+    )
+    off = F.abs("gap") > F.col("target") * NEAR
+    small = state.filter(off).select("source")
+    if not small.limit(1).count():
+        return state.drop("gap")
+    units = saved(
+        placed.join(small.withColumnRenamed("source", "open"), F.col("of").eqNullSafe(F.col("open")), "left_semi")
+        .filter("size > 0")
+        .groupBy("of", "key", copies.alias("copies"))
+        .agg(F.sum("size").alias("words")),
+        "mix-units",
+    )
+    for _ in range(ROUNDS):
+        now = units.join(state.filter(off).select("source", "gap", "more", "fewer"), F.col("of").eqNullSafe(F.col("source"))).withColumn(
+            "copies", F.col("copies") + times("more", F.col("key")) - times("fewer", F.col("key"))
+        )
+        unit = F.struct("words", "key")
+        none = state.filter(off).select(F.col("source").alias("of"), "gap", F.explode(F.array(F.lit(True), F.lit(False))).alias("adds"), F.lit(None).cast(dict(now.select(unit.alias("u")).dtypes)["u"]).alias("unit"))
+        adding = now.filter(F.col("copies") < MOST).select("of", "gap", F.lit(True).alias("adds"), unit.alias("unit"))
+        taking = now.filter("copies > 0").select("of", "gap", F.lit(False).alias("adds"), unit.alias("unit"))
+        words = F.coalesce("unit.words", F.lit(0))
+        choices = adding.union(taking).union(none).withColumn("at", F.when(F.col("adds"), words).otherwise(words + F.col("gap")))
+        order = Window.partitionBy("of").orderBy("at", "adds", "unit")
+        one = F.when(~F.col("adds"), F.struct("at", "unit"))
+        below = F.last(one, True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+        above = F.first(one, True).over(order.rowsBetween(0, Window.unboundedFollowing))
+        beside = choices.withColumns({"below": below, "above": above}).filter("adds")
+        pairs = beside.withColumn("less", F.explode(F.array("below", "above"))).filter("less is not null")
+        rest = F.col("less.at") - F.col("at")
+        best = pairs.groupBy("of").agg(F.min(F.struct(F.abs(rest).alias("off"), rest.alias("rest"), F.col("unit").alias("more"), F.col("less.unit").alias("less"))).alias("best"))
+        listed = lambda column, unit: F.when(F.col(unit).isNotNull(), F.concat(column, F.array(f"{unit}.key"))).otherwise(F.col(column))
+        better = F.coalesce(F.col("best.off") < F.abs("gap"), F.lit(False))
+        moved = state.join(best, F.col("source").eqNullSafe(F.col("of")), "left").select(
+            *fitted.columns,
+            F.when(better, F.col("best.rest")).otherwise(F.col("gap")).alias("gap"),
+            F.when(better, listed("more", "best.more")).otherwise(F.col("more")).alias("more"),
+            F.when(better, listed("fewer", "best.less")).otherwise(F.col("fewer")).alias("fewer"),
+            better.alias("moved"),
+        )
+        state = saved(moved, "mix-settled")
+        if not state.filter(off & F.col("moved")).limit(1).count():
+            break
+        state = state.drop("moved")
+    return state.select(*fitted.columns, "more", "fewer")
+
+
 def fit_mixture(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, seed: int = 11) -> DataFrame:
     """One row per source with everything ``copies`` needs.
 
@@ -170,7 +247,7 @@ def fit_mixture(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     """
     sizes = saved(documents.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix-sizes")
     targets = saved(source_targets(sizes, weights, share), "mix-targets")
-    return cuts(documents, tilts(sizes, targets), seed)
+    return settled(documents, cuts(documents, tilts(sizes, targets), seed), seed)
 
 
 def with_copies(rows: DataFrame, fitted: DataFrame, source: str, key: str, size: Column, seed: int = 11) -> DataFrame:
@@ -181,9 +258,5 @@ def with_copies(rows: DataFrame, fitted: DataFrame, source: str, key: str, size:
     """
     keep = [c for c in rows.columns if c not in ("copies", "source_size", "target")]
     sized = rows.select(F.struct(*keep).alias("row"), F.col(source).alias("of"), F.col(key).alias("key"), size.alias("size"))
-    tilted = rate(F.col("size"), F.col("tilt"), F.col("scale"))
-    one_more = F.coalesce(margin(F.col("key"), F.col("size"), tilted, seed) < F.col("cut"), F.lit(False)) & (F.col("size") > 0)
-    copies = (F.floor(tilted) + one_more.cast("int")).cast("int")
-    return sized.join(fitted, F.col("of").eqNullSafe(F.col("source"))).select(
-        "row.*", F.when(F.col("size") > 0, copies).otherwise(1).alias("copies"), "source_size", "target"
-    )
+    copies = cut_copies(F.col("key"), F.col("size"), seed) + times("more", F.col("key")) - times("fewer", F.col("key"))
+    return sized.join(fitted, F.col("of").eqNullSafe(F.col("source"))).select("row.*", copies.alias("copies"), "source_size", "target")

@@ -29,7 +29,9 @@ def rows() -> list[tuple]:
 
 @pytest.fixture(scope="session")
 def docs(spark, rows):
-    return spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
+    made = spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
+    yield made
+    made.unpersist()
 
 
 @pytest.fixture(scope="session")

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import mixing, packing
+from ledgerloom.llm.jobs import mix_documents
 from ledgerloom.llm.saved import saved
 from ledgerloom.llm.sharding import interleave_shards
+from tests.conftest import data_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -69,6 +71,26 @@ def test_mixture_reaches_its_targets(spark, docs, none):
     assert mixed(none).count() == 0
 
 
+def closest(sizes: list[int], target: float) -> float:
+    """The least distance from the target that whole copies from 0 to 2 can reach."""
+    sums = {0}
+    for size in sizes:
+        sums = {s + n * size for s in sums for n in (0, 1, 2)}
+    return min(abs(s - target) for s in sums)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_every_source_comes_near_its_target(spark, sf):
+    sources = defaultdict(list)
+    for r in mix_documents(spark, data_dir(sf)).collect():
+        assert r.taken in (0, r.size, 2 * r.size)
+        sources[r.source].append(r)
+    for source, members in sources.items():
+        target = members[0].target
+        off = abs(sum(r.taken for r in members) - target)
+        assert off <= 0.01 * target or len(members) < 12 and off <= closest([r.size for r in members], target) + 0.01 * target, source
+
+
 def test_pieces_are_the_tokenizers_and_fill_their_sequences(docs, none):
     from tokenizers import Tokenizer
 
