@@ -147,7 +147,9 @@ def resolve_report_dates(undated: DataFrame, filings: DataFrame, facts: DataFram
     """
     items = undated.select("cik", "accession_number", "form_type").distinct()
     wanted = items.select("accession_number").distinct()
-    history = filings.groupBy("cik", "accession_number").agg(F.max("report_date").alias("_history"))
+    # Only the queued filings' history is grouped.
+    own = filings.join(items.select("cik", "accession_number").distinct(), ["cik", "accession_number"], "left_semi")
+    history = own.groupBy("cik", "accession_number").agg(F.max("report_date").alias("_history"))
     periods = (
         facts.filter(F.col("context").isNull())
         .join(wanted, "accession_number", "left_semi")

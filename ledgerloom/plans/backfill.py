@@ -9,8 +9,6 @@ a deployment passes clients of real models instead.
 from __future__ import annotations
 
 import datetime as dt
-import functools
-import operator
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +18,17 @@ from pyspark.sql.utils import AnalysisException
 from ledgerloom.operators import accounting, backfill, inference, mappings, progress, queue, store
 from ledgerloom.plans import audit, planning
 from ledgerloom.functions.columns import family_of
-from ledgerloom.functions.ordering import keep_last
 from ledgerloom.schemas import MESSAGES
 from ledgerloom.session import prepare, run_folder
 from ledgerloom.sources import store as store_files
+from ledgerloom.sources.facts import facts_for_filings, read_facts_by_filer, write_facts_by_filer
 from ledgerloom.sources.tables import read_table, stream_table
+from ledgerloom.sources.versions import publish, read_current
+from ledgerloom.streaming.filing_queue import DELIVERY_COLUMNS, DELIVERY_SCHEMA, current_holders, decide_holders
 from ledgerloom.streaming.runner import drain, read_batches, write_batch
 
 Backends = Mapping[str, Callable]
+FACT_BUCKETS = 64  # parts of the facts that the queue consumer reads by filer
 
 
 def clock(now: dt.datetime | None) -> dt.datetime:
@@ -49,7 +50,7 @@ def logged(spark: SparkSession, root: str, folder: str | None = None) -> DataFra
     answers = inference.logged_answers(audit.answers(spark, root))
     if folder is None:
         return answers
-    answers.write.mode("errorifexists").parquet(f"{folder}/logged_answers")
+    answers.write.mode("ignore").parquet(f"{folder}/logged_answers")  # a restarted job finds them
     return spark.read.parquet(f"{folder}/logged_answers")
 
 
@@ -126,8 +127,7 @@ def store_reviews(
         spark, current, accounting.derive_fields(current), facts, dictionary, backends or replay_backends(),
         f"{folder}/responses", answers=answers, backoff=0.0,
     )
-    reviews.write.mode("errorifexists").parquet(f"{folder}/reviews")
-    saved = spark.read.parquet(f"{folder}/reviews")
+    saved = spark.read.parquet(publish(reviews, f"{folder}/reviews"))
     docs = mappings.render_insights(saved, current, audit.filing_forms(spark, root), planning.companies(spark, root), facts, now)
     status = audit.write_insights(docs, f"{folder}/insights")
     if not status["written"]:
@@ -205,82 +205,84 @@ def drain_filing_queue(
     files_per_batch: int = 1000,
     backends: Backends | None = None,
     now: dt.datetime | None = None,
+    facts_by_filer: str | None = None,
 ) -> DataFrame:
     """The queue consumer: drain the delivery stream until nothing is left to retry.
 
-    Each micro-batch decodes its deliveries (rejects to their own table),
-    dates the undated ones from the filing history or their facts, and keeps
-    one filing per store key among everything delivered so far, so an older
-    filing redelivered after a newer one never replaces it.  The filings are
-    checked against the store as it stands (the input store plus what this
-    consumer stored), mapped and stored.  Every valid delivery gets one
-    outcome: its filing's, or ``skipped`` if another filing holds its key.
-    A failure comes back with its count raised by one, and is dead-lettered
-    at ``max_receive`` deliveries.  All outputs are named by the batch, so a
-    replayed batch replaces them.  In the end the new mappings are reviewed
-    and their insight documents stored.  Returns the outcomes.
+    Intake decodes each delivery once (rejects to their own table) and dates
+    the undated ones from the filing history or their facts.  Keyed state then
+    keeps one filing per store key among everything delivered so far, so an
+    older filing redelivered after a newer one never replaces it, and no batch
+    reads what earlier ones delivered.  The filings are checked against the
+    store as it stands (the input store plus what this consumer stored),
+    mapped and stored; their facts come from ``facts_by_filer``, a layout by
+    filer (:mod:`ledgerloom.sources.facts`), which is made once if not given.
+    Every valid delivery gets one outcome: its filing's, or ``skipped`` if
+    another filing holds its key.  A failure comes back with its count raised
+    by one, and is dead-lettered at ``max_receive`` deliveries.  All outputs
+    are named by the batch, so a replayed batch replaces them.  In the end the
+    new mappings are reviewed and their insight documents stored.  Returns the
+    outcomes.
     """
     prepare(spark)
     now = clock(now)
     folder = folder or run_folder(spark, "drain")
-    retry_dir = f"{folder}/retries"
-    spark.createDataFrame([], MESSAGES).write.mode("errorifexists").parquet(f"{retry_dir}/seed")
-    facts, dictionary = read_table(spark, root, "facts"), read_table(spark, root, "field_dictionary")
+    retry_dir, deliveries_dir = f"{folder}/retries", f"{folder}/deliveries"
+    spark.createDataFrame([], MESSAGES).write.mode("ignore").parquet(f"{retry_dir}/seed")
+    spark.createDataFrame([], DELIVERY_SCHEMA).write.mode("ignore").parquet(f"{deliveries_dir}/seed")
+    if facts_by_filer is None:
+        facts_by_filer = f"{folder}/facts"
+        if read_current(spark, facts_by_filer) is None:
+            write_facts_by_filer(read_table(spark, root, "facts"), facts_by_filer, FACT_BUCKETS)
+    facts, dictionary = read_facts_by_filer(spark, facts_by_filer), read_table(spark, root, "field_dictionary")
     history = planning.all_filings(spark, root)
     answers = logged(spark, root, folder)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def take_in(batch: DataFrame, batch_id: int) -> None:
         decoded = queue.decode_messages(batch)
         write_batch(decoded.filter(~F.col("valid")), f"{folder}/rejects", batch_id)
         valid = decoded.filter("valid").dropDuplicates(["message_id", "receive_count"])
-        dates = queue.resolve_report_dates(valid.filter("report_date is null"), history, facts)
+        undated = valid.filter("report_date is null")
+        dates = queue.resolve_report_dates(undated, history, facts_for_filings(facts, undated, FACT_BUCKETS))
         dates = dates.select("cik", "accession_number", "form_type", F.col("report_date").alias("_resolved"))
-        deliveries = valid.join(dates, ["cik", "accession_number", "form_type"], "left").select(
-            "message_id", "receive_count", "sent_at", "cik", "ticker", "form_type", "accession_number", "filing_date",
-            family_of("form_type").alias("family"), F.coalesce("report_date", "_resolved").alias("report_date"),
-        )
-        write_batch(deliveries, f"{folder}/deliveries", batch_id)
-        seen = read_batches(spark, f"{folder}/deliveries").withColumns(queue.item_key())
-        here = seen.filter(F.col("batch") == batch_id)
-        key = list(queue.item_key())
-        touched = here.select(*[F.col(k).alias(f"{k}_") for k in key]).distinct()
-        same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in key])
-        first_sent = seen.groupBy("message_id").agg(F.min("sent_at").alias("_first"))
-        rivals = seen.join(touched, same, "left_semi").join(first_sent, "message_id").withColumn(
-            "filing_date", F.coalesce("filing_date", F.to_date("_first"))
-        )
-        winners = keep_last(rivals, key, ["filing_date", "accession_number", "ticker"])
-        items = winners.select("cik", "ticker", "form_type", "accession_number", "report_date", "family").join(
-            here.select("cik", "accession_number").distinct(), ["cik", "accession_number"], "left_semi"
-        )
+        bodies = batch.select("message_id", "receive_count", "body").dropDuplicates(["message_id", "receive_count"])
+        deliveries = valid.join(dates, ["cik", "accession_number", "form_type"], "left").join(bodies, ["message_id", "receive_count"])
+        deliveries = deliveries.withColumns({"family": family_of("form_type"), "report_date": F.coalesce("report_date", "_resolved")})
+        write_batch(deliveries.select(*DELIVERY_COLUMNS), deliveries_dir, batch_id)
+
+    def work(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.filter("not repeated").drop("repeated"), f"{folder}/decided", batch_id)
+        here = spark.read.parquet(f"{folder}/decided/batch={batch_id}")
+        filings = here.select("cik", "accession_number").distinct()
+        items = current_holders(here).drop("filing_date").join(filings, ["cik", "accession_number"], "left_semi")
         results, rows = backfill.map_filings(
-            spark, items, store.store_manifest(store_with(spark, root, f"{folder}/store")), facts, dictionary,
-            backends or replay_backends(), f"{folder}/responses", now, answers=answers, backoff=0.0,
+            spark, items, store.store_manifest(store_with(spark, root, f"{folder}/store")), facts_for_filings(facts, filings, FACT_BUCKETS),
+            dictionary, backends or replay_backends(), f"{folder}/responses", now, answers=answers, backoff=0.0,
         )
         write_batch(results, f"{folder}/results", batch_id)
         store_files.write_filings(rows, f"{folder}/store", f"batch-{batch_id}", replace=True)
         results = spark.read.parquet(f"{folder}/results/batch={batch_id}")
         by_filing = results.groupBy("cik", "accession_number", "family").agg(F.max("status").alias("status"), F.max("error").alias("error"))
-        outcomes = here.drop(*key, "batch").join(by_filing, ["cik", "accession_number", "family"], "left")
+        outcomes = here.drop("holder").join(by_filing, ["cik", "accession_number", "family"], "left")
         write_batch(outcomes.withColumn("status", F.coalesce("status", F.lit("skipped"))), f"{folder}/outcomes", batch_id)
         saved = spark.read.parquet(f"{folder}/outcomes/batch={batch_id}")
         routed = queue.route_outcomes(saved, max_receive)
-        again = routed["retry"].select("message_id", (F.col("receive_count") - 1).alias("receive_count"))
-        retry = batch.dropDuplicates(["message_id", "receive_count"]).join(again, ["message_id", "receive_count"], "left_semi")
-        write_batch(retry.withColumn("receive_count", F.col("receive_count") + 1), f"{retry_dir}/from", batch_id)
-        write_batch(routed["dead"], f"{folder}/dead", batch_id)
+        write_batch(routed["retry"].select("message_id", "body", "sent_at", "receive_count", "queue"), f"{retry_dir}/from", batch_id)
+        write_batch(routed["dead"].drop("body"), f"{folder}/dead", batch_id)
         write_batch(progress.progress_lines(saved, now.replace(tzinfo=None), "queue"), f"{folder}/progress", batch_id, "json")
 
-    retries = (
-        spark.readStream.schema(MESSAGES)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(retry_dir)
-    )
-    source = stream_table(spark, root, "messages", max_files=files_per_batch).unionByName(retries)
-    pending = -1
-    while pending != (pending := _retry_count(spark, retry_dir)):  # a round without new retries is the last
-        drain(source, handle, f"{folder}/checkpoint")
+    def files(schema: str, path: str) -> DataFrame:
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+    source = stream_table(spark, root, "messages", max_files=files_per_batch).unionByName(files(MESSAGES, retry_dir))
+    decided = decide_holders(files(DELIVERY_SCHEMA, deliveries_dir))
+    known = 0
+    while True:
+        drain(source, take_in, f"{folder}/checkpoint/intake")
+        drain(decided, work, f"{folder}/checkpoint/work", output_mode="update")
+        if known == (known := _retry_count(spark, retry_dir)):  # a round without new retries is the last
+            break
     if store_files.has_filings(spark, f"{folder}/store"):
         store_reviews(spark, root, newly_stored(spark, root, f"{folder}/store"), answers, folder, backends, now)
     outcomes = read_batches(spark, f"{folder}/outcomes")

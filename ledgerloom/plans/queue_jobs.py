@@ -114,26 +114,22 @@ def append_progress_run(spark: SparkSession, outcomes: DataFrame, log: str, now,
 def fanout_feed(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Annual-report and quarterly-report feeds from the delivery stream, one checkpoint each.
 
-    Both feeds decode deliveries, keep the winning item per store key and
-    classify it against the store (re-read per micro-batch); the result is
-    the current count of items per feed and status.
+    Both feeds decode deliveries, keep one filing per store key over all that
+    was delivered so far and classify it against the store (re-read per
+    micro-batch); the result is the current count of items per feed and status.
     """
     prepare(spark)
     folder = folder or run_folder(spark, "fanout")
 
-    def work_for(family: str):
-        def work(batch: DataFrame) -> DataFrame:
-            items = queue.winning_items(queue.candidate_items(queue.decode_messages(batch)))
-            mine = items.filter(F.col("family") == family)
-            return queue.classify_items(mine, manifest(spark, root))
+    def work(batch: DataFrame) -> DataFrame:
+        classified = queue.classify_items(filing_queue.current_holders(batch), manifest(spark, root))
+        return classified.withColumns(queue.item_key())
 
-        return work
+    def feed(family: str) -> tuple:
+        mine = filing_queue.decoded_deliveries(stream_table(spark, root, "messages")).filter(F.col("family") == family)
+        return filing_queue.decide_holders(mine), work, list(queue.item_key())
 
-    key = ["family", "cik", "report_date", "accession_number"]
-    feeds = {
-        "annual": (stream_table(spark, root, "messages"), work_for("annual"), key),
-        "quarterly": (stream_table(spark, root, "messages"), work_for("quarterly"), key),
-    }
+    feeds = {family: feed(family) for family in ("annual", "quarterly")}
     filing_queue.fanout_feed(feeds, folder)
     return filing_queue.read_fanout(spark, folder, feeds)
 

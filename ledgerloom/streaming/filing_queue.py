@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerloom.functions.columns import family_of
 from ledgerloom.operators import queue
@@ -56,49 +55,80 @@ def read_decoded(spark: SparkSession, out: str) -> DataFrame:
     return out_df.select(*queue.DECODED_COLUMNS)
 
 
-# Per store key, the candidate messages seen so far: message id -> earliest
-# send time and the body's fields.  Redeliveries of one filing are few, so
-# the state of a key stays small.
-_STATE_SCHEMA = "messages string"
-WINNER_SCHEMA = (
-    "family string, cik string, report_date date, undated_key string, accession_number string, "
-    "ticker string, filing_date date"
+DELIVERY_SCHEMA = (
+    "message_id string, receive_count int, body string, sent_at timestamp, queue string, family string, cik string, "
+    "ticker string, form_type string, accession_number string, report_date date, filing_date date"
 )
+DELIVERY_COLUMNS = [field.split()[0] for field in DELIVERY_SCHEMA.split(", ")]
+HOLDER_SCHEMA = "family string, cik string, ticker string, form_type string, accession_number string, filing_date date"
+HOLDER_COLUMNS = [field.split()[0] for field in HOLDER_SCHEMA.split(", ")]
+DECIDED_SCHEMA = f"{DELIVERY_SCHEMA}, repeated boolean, holder struct<{HOLDER_SCHEMA}>"
+MESSAGE_STATE = f"message_id string, counts array<int>, first_sent bigint, {HOLDER_SCHEMA}"
 
 
-def _choose(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            sent = row.sent_at.isoformat() if row.sent_at is not None and not pd.isna(row.sent_at) else None
-            prev = seen.get(row.message_id)
-            body_date = None if row.filing_date is None or pd.isna(row.filing_date) else str(row.filing_date)[:10]
-            if prev is None:
-                seen[row.message_id] = [sent, body_date, row.accession_number, row.ticker, row.family, row.cik]
-            elif sent is not None and (prev[0] is None or sent < prev[0]):
-                prev[0] = sent
-    state.update((json.dumps(seen),))
-
-    def rank(v):
-        fd = v[1] or (v[0][:10] if v[0] else None)
-        return (fd or "", v[2] or "", v[3] or "", v[4], v[5])
-
-    best = max(seen.values(), key=rank)
-    _, _, report_date, undated_key = key
-    filing_date = best[1] or (best[0][:10] if best[0] else None)
-    yield pd.DataFrame(
-        [
-            {
-                "family": best[4],
-                "cik": best[5],
-                "report_date": report_date,
-                "undated_key": undated_key,
-                "accession_number": best[2],
-                "ticker": best[3],
-                "filing_date": pd.Timestamp(filing_date).date() if filing_date else None,
-            }
-        ]
-    )
+EPOCH, DAY = dt.date(1970, 1, 1), 86_400_000_000
+
+
+class StoreKeyState(StatefulProcessor):
+    """Remembers the messages of one store key and says which filing holds it.
+
+    The state is one typed row per message, whose deliveries are few.  The
+    holder has the greatest filing date (or else the date its message was
+    first sent), then accession, then ticker, whatever arrived first.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.messages = handle.getMapState("messages", "id string", MESSAGE_STATE)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        known = {id_[0]: list(value) for id_, value in self.messages.iterator()}
+        arrived = []
+        for row in rows:
+            message = known.setdefault(
+                row.message_id,
+                [row.message_id, [], row.sent_micros, row.family, row.cik, row.ticker, row.form_type, row.accession_number, row.filing_date],
+            )
+            arrived.append((row, row.receive_count in message[1]))
+            message[1] = sorted({*message[1], row.receive_count})
+            message[2] = min((m for m in (message[2], row.sent_micros) if m is not None), default=None)
+        for id_ in {row.message_id for row, _ in arrived}:
+            self.messages.updateValue((id_,), tuple(known[id_]))
+        holder = max((self._held(m) for m in known.values()), key=lambda h: (str(h[5] or ""), h[4] or "", h[2] or "", h[0], h[1]))
+        for row, repeated in arrived:
+            delivery = row.asDict()
+            del delivery["store_key"], delivery["sent_micros"]
+            yield Row(**delivery, repeated=repeated, holder=Row(**dict(zip(HOLDER_COLUMNS, holder))))
+
+    @staticmethod
+    def _held(message: list) -> tuple:
+        *_, first_sent, family, cik, ticker, form_type, accession_number, filing_date = message
+        return family, cik, ticker, form_type, accession_number, filing_date or (None if first_sent is None else EPOCH + dt.timedelta(microseconds=first_sent // DAY * DAY))
+
+    def close(self) -> None:
+        pass
+
+
+def decide_holders(deliveries: DataFrame) -> DataFrame:
+    """Add to each delivery of a stream whether it is a ``repeated`` one, and its store key's ``holder`` so far.
+
+    Undated deliveries share a key with those of the same accession.  The
+    state grows by one small row per message and is never reread as a table.
+    """
+    dated = F.concat_ws("/", "family", "cik", "report_date")
+    key = F.when(F.col("report_date").isNotNull(), dated).otherwise(F.concat(F.lit("undated/"), "accession_number"))
+    keyed = deliveries.select(*DELIVERY_COLUMNS, F.unix_micros("sent_at").alias("sent_micros"), key.alias("store_key")).groupBy("store_key")
+    return keyed.transformWithState(StoreKeyState(), DECIDED_SCHEMA, "update", "none")
+
+
+def decoded_deliveries(messages: DataFrame) -> DataFrame:
+    """The valid deliveries of a stream as store items."""
+    decoded = queue.decode_messages(messages).filter("valid")
+    return decoded.withColumns({"family": family_of("form_type"), "body": F.lit(None).cast("string")})
+
+
+def current_holders(decided: DataFrame) -> DataFrame:
+    """The holder of every store key that a micro-batch touched."""
+    return decided.select("report_date", "holder.*").distinct()
 
 
 def dedupe_stream(messages: DataFrame, store_manifest_reader, out: str, checkpoint: str) -> None:
@@ -108,26 +138,11 @@ def dedupe_stream(messages: DataFrame, store_manifest_reader, out: str, checkpoi
     the stream runs are seen as stored.  Each batch writes the current
     decision for the keys it touched.
     """
-    decoded = queue.decode_messages(messages).filter("valid")
-    items = decoded.select(
-        "message_id",
-        family_of("form_type").alias("family"),
-        "cik",
-        "report_date",
-        "accession_number",
-        "ticker",
-        "filing_date",
-        "sent_at",
-    )
-    winners = items.withColumns(queue.item_key()).groupBy(*queue.item_key()).applyInPandasWithState(
-        _choose, WINNER_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = queue.classify_items(batch, store_manifest_reader())
+        classified = queue.classify_items(current_holders(batch), store_manifest_reader())
         write_batch(classified, out, batch_id)
 
-    drain(winners, handle, checkpoint, output_mode="update")
+    drain(decide_holders(decoded_deliveries(messages)), handle, checkpoint, output_mode="update")
 
 
 def read_dedupe(spark: SparkSession, out: str) -> DataFrame:
@@ -166,7 +181,7 @@ def fanout_feed(feeds: dict, out: str) -> None:
         def handle(batch: DataFrame, batch_id: int, work=work, name=name) -> None:
             write_batch(work(batch).withColumn("feed", F.lit(name)), f"{out}/{name}/outcomes", batch_id)
 
-        drain(stream, handle, f"{out}/{name}/checkpoint")
+        drain(stream, handle, f"{out}/{name}/checkpoint", output_mode="update")
 
 
 def read_fanout(spark: SparkSession, out: str, feeds: dict) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.ordering import number_rows
 from ledgerloom.operators import backfill, queue, responses
 from ledgerloom.plans import backfill as jobs
+from ledgerloom.plans import queue_jobs
 from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.sources import store as store_files
 
@@ -58,12 +59,13 @@ def test_filings_of_one_key_keep_their_own_values(spark, scratch):
     assert status["A-4"][0] == "error" and "no answer" in status["A-4"][1]
 
 
+def message(i, accession, filed, date="2025-12-31", count=1):
+    body = {"cik": "7", "ticker": "T", "sic": "1", "form_type": "10-K", "accession_number": accession, "report_date": date, "filing_date": filed}
+    return (f"m{i}", json.dumps(body), dt.datetime(2026, 3, i, tzinfo=dt.timezone.utc), count, "main")
+
+
 @pytest.fixture()
 def tables(spark, tmp_path):
-    def message(i, accession, filed, date="2025-12-31", count=1):
-        body = {"cik": "7", "ticker": "T", "sic": "1", "form_type": "10-K", "accession_number": accession, "report_date": date, "filing_date": filed}
-        return (f"m{i}", json.dumps(body), dt.datetime(2026, 3, i, tzinfo=dt.timezone.utc), count, "main")
-
     made = {
         "messages": [message(1, "A-2", "2026-02-02"), message(2, "A-1", "2026-02-01"), message(3, "A-3", "2026-02-03", ""), message(4, "A-4", "2026-02-04", "2024-12-31")],
         "facts": [fact("A-1", 1.0), fact("A-2", 2.0), fact("A-3", 3.0)[:5] + (dt.date(2023, 12, 31),) + fact("A-3", 3.0)[6:], fact("A-4", 4.0)],
@@ -85,6 +87,25 @@ def test_queue_gives_every_delivery_its_outcome(spark, tables, tmp_path):
     assert [r.message_id for r in spark.read.parquet(f"{folder}/dead").collect()] == ["m4"]
     assert spark.read.json(f"{folder}/progress").count() == len(out)
 
+    # Started again after two more deliveries, it works on those alone and remembers which filing holds the key.
+    more = [message(5, "A-0", "2026-01-05"), message(2, "A-1", "2026-02-01", count=2)]
+    table(spark, "messages", more).coalesce(1).write.mode("append").parquet(f"{tables}/messages.parquet")
+    model = Model(())
+    again = jobs.drain_filing_queue(spark, tables, folder=folder, backends={"local": model}, now=NOW).collect()
+    new = {(r.accession_number, r.receive_count, r.status) for r in again} - set(seen)
+    assert new == {("A-0", 1, "skipped"), ("A-1", 2, "skipped")} and len(again) == len(out) + 2
+    last = max(r.batch for r in again)
+    assert {r.message_id for r in spark.read.parquet(f"{folder}/decided/batch={last}").collect()} == {"m5", "m2"}
+
+
+def test_feeds_count_a_store_key_once(spark, tables, tmp_path):
+    extra = table(spark, "messages", [message(6, "A-9", "2026-02-09")])  # a newer filing of a key that A-2 holds
+    folder = f"{tmp_path}/feeds"
+    queue_jobs.fanout_feed(spark, tables, folder)
+    extra.coalesce(1).write.mode("append").parquet(f"{tables}/messages.parquet")
+    counts = {(r.feed, r.status): r.n for r in queue_jobs.fanout_feed(spark, tables, folder).collect()}
+    assert counts == {("annual", "new"): 2, ("annual", "undated"): 1}
+
 
 def test_undated_deliveries_of_one_accession_are_one_item(spark):
     rows = [("annual", "1", None, "A", "T", DAY), ("quarterly", "2", None, "A", "U", DAY), ("annual", "1", DAY, "A", "T", DAY)]
@@ -101,8 +122,9 @@ def test_objects_keep_nested_order_and_numbers(spark):
 
 
 def test_numbering_reads_changed_files_again(spark, tmp_path):
-    path = f"{tmp_path}/rows"
+    cached = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    path, before = f"{tmp_path}/rows", cached()
     for n in (3, 5):
         spark.range(n).write.mode("overwrite").parquet(path)
         assert number_rows(spark.read.parquet(path), ["id"]).count() == n
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert cached() == before
