@@ -182,7 +182,7 @@ def review_mappings(
 
     A rejected review is asked once more of the local backend (never the
     remote one) and dropped if rejected again.  Returns gated reviews with
-    ``accession_number``, ``text``, ``accepted`` and ``attempt``.
+    ``accession_number``, ``text``, ``accepted`` and ``attempt``, all accepted.
     """
     assignments = mappings.parse_assignments(current)
     prompts = mappings.render_review_prompts(current, derived, assignments, facts, dictionary).withColumnRenamed(
@@ -204,12 +204,4 @@ def review_mappings(
         "attempt", F.lit(2)
     )
     cols = ["request_id", "accession_number", "text", "accepted", "attempt"]
-    return gated.filter("accepted").select(*cols).unionByName(regated.select(*cols))
-
-
-def residual_summary(rows: DataFrame) -> DataFrame:
-    """Flagged identity residuals per key, for a quick quality report of a run."""
-    return accounting.identity_residuals(rows).filter("flagged").groupBy(*STORE_KEY).agg(
-        F.collect_list("identity").alias("flagged")
-    )
-
+    return gated.filter("accepted").select(*cols).unionByName(regated.filter("accepted").select(*cols))

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ledgerloom.session import run_folder
+
 RESULT_FIELDS = [
     T.StructField("text", T.StringType()),
     T.StructField("model", T.StringType()),
@@ -127,7 +129,12 @@ def infer_once(
     latest = stored.groupBy("prompt_key").agg(
         F.max(F.struct(F.col("error").isNull().alias("_ok"), "answered_at", "text", "model", "attempts", "error")).alias("r")
     ).select("prompt_key", "r.text", "r.model", "r.attempts", "r.error")
-    return keyed.drop("_model").join(latest, "prompt_key", "left")
+    # Spark takes two reads of one folder for the same, whatever was added in
+    # between.  A later call on these rows must therefore not read it again.
+    answered = keyed.drop("_model").join(latest, "prompt_key", "left")
+    path = run_folder(spark, "answered")
+    answered.write.parquet(path)
+    return spark.read.schema(answered.schema).parquet(path)
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame | None:

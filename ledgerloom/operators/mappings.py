@@ -150,10 +150,9 @@ def mapping_coverage(current: DataFrame, facts: DataFrame) -> DataFrame:
 def relevant_definitions(assignments: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Dictionary definitions of the fields each mapping names, unmapped ones included.
 
-    The dictionary is a fixed table of a few dozen field codes, so it is
-    broadcast.
+    The planner broadcasts the dictionary as long as it is small.
     """
-    return assignments.join(F.broadcast(dictionary.select("field", "definition")), "field").select(
+    return assignments.join(dictionary.select("field", "definition"), "field").select(
         *STORE_KEY, "field", "mapped", "definition"
     )
 
@@ -163,11 +162,15 @@ def render_review_prompts(
 ) -> DataFrame:
     """The review prompt for each mapped filing.
 
-    It lists the definitions of the mapped fields, the derived field values,
-    the tags available, assigned and unused, and the fields left null, and
-    asks the reviewer for four sections: assumptions, gaps, accuracy and
-    improvements.
+    It lists the definitions of the mapped fields, the tags that each field
+    uses, the derived field values, the tags available, assigned and unused,
+    and the fields left null, and asks the reviewer for four sections:
+    assumptions, gaps, accuracy and improvements.
     """
+    used = F.when(F.col("mapped") & (F.size("tags") > 0), F.array_join("tags", " + ")).otherwise(F.when(F.col("mapped"), "a value that is no tag").otherwise("no tag"))
+    pairs = assignments.groupBy(*STORE_KEY).agg(
+        F.array_join(F.array_sort(F.collect_list(F.concat(F.lit("- "), "field", F.lit(": "), used))), "\n").alias("pairs")
+    )
     defs = relevant_definitions(assignments, dictionary).groupBy(*STORE_KEY).agg(
         F.array_join(
             F.array_sort(F.collect_list(F.concat(F.lit("- "), "field", F.lit(": "), "definition"))),
@@ -188,22 +191,27 @@ def render_review_prompts(
         ).alias("null_fields"),
     )
     joined = (
-        defs.join(values, STORE_KEY)
+        defs.join(pairs, STORE_KEY)
+        .join(values, STORE_KEY)
         .join(tags, STORE_KEY, "left")
         .join(assigned, STORE_KEY, "left")
     )
+    reported = F.array_except(F.coalesce("assigned", _empty()), F.coalesce("unknown", _empty()))
+    available = F.array_sort(F.array_union(F.coalesce("unused", _empty()), reported))
     prompt = F.format_string(
         "Review the mapping of filing %s (CIK %s, report date %s) from reported tags to "
-        "accounting fields.\n\nField definitions:\n%s\n\nField values after derivation:\n%s\n\n"
-        "Tags available: %d\nTags assigned: %s\nTags not used (%d): %s\n"
+        "accounting fields.\n\nField definitions:\n%s\n\nTags used by each field:\n%s\n\nField values after derivation:\n%s\n\n"
+        "Tags available (%d): %s\nTags assigned: %s\nTags not used (%d): %s\n"
         "Fields left null: %s\n\nAnswer in Markdown with four sections: "
         "## Assumptions, ## Gaps, ## Accuracy, ## Improvements.",
         F.coalesce("accession", F.lit("?")),
         "cik",
         date_text("report_date"),
         "definitions",
+        "pairs",
         "values",
         F.coalesce("n_available", F.lit(0)),
+        F.array_join(available, ", "),
         F.array_join(F.coalesce("assigned", _empty()), ", "),
         F.coalesce("n_unused", F.lit(0)),
         F.array_join(F.coalesce("unused", _empty()), ", "),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -13,7 +13,7 @@ from ledgerloom.plans.audit import panels
 from ledgerloom.plans.planning import companies
 from ledgerloom.session import prepare, run_folder
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.versions import current_version, publish, read_current
+from ledgerloom.sources.versions import current_parts, publish, publish_parts, read_parts
 
 PRICE_COLUMNS = [
     "security_id", "trade_date", "ticker", "high", "low", "close", "volume", "shares_out", "loaded_at",
@@ -137,26 +137,31 @@ def price_upsert_run(
     as_of: dt.date | str,
     overlap_days: int = 5,
     force: bool = False,
-) -> str:
-    """One incremental run of the daily-price job.
-
-    Reads the job's own prior output (the newest version under ``output``),
-    selects the source window to recompute, upserts it and publishes the
-    result as the next version; the prior version stays in force until the
-    new one is complete, so a failed run leaves the table as it was.
-    Returns the folder of the new version.
+) -> list[str]:
+    """One incremental run of the daily-price job; returns the months it wrote.
+
+    Reads the latest date of the job's own prior output, selects the source
+    window to recompute, and upserts it into the months that the window
+    touches.  Only those are read and written anew; older months stay where
+    they are.  The prior output stays in force until the new months are
+    complete, so a failed run leaves the table as it was.
     """
     prepare(spark)
-    prior = read_current(spark, output)
-    fresh = prices.incremental_window(source, prior, as_of, overlap_days, force)
-    merged = prices.upsert(None if force else prior, fresh.select(*PRICE_COLUMNS))
-    return publish(merged, output)
+    months = current_parts(spark, output)
+    newest = read_parts(spark, output, [max(months)]) if months else None
+    fresh = prices.incremental_window(source, newest, as_of, overlap_days, force).select(*PRICE_COLUMNS)
+    touched = [r[0] for r in fresh.select(month_of("trade_date")).distinct().collect()]
+    prior = None if force else read_parts(spark, output, touched)
+    return publish_parts(prices.upsert(prior, fresh).withColumn("month", month_of("trade_date")), output, "month")
 
 
-def latest_version(spark: SparkSession, output: str) -> str | None:
-    """The folder of the newest complete version of a job's output."""
-    latest = current_version(spark, output)
-    return latest[1] if latest else None
+def month_of(day: str) -> Column:
+    return F.date_format(day, "yyyy-MM")
+
+
+def price_table(spark: SparkSession, output: str) -> DataFrame | None:
+    """The current price table of the daily-price job."""
+    return read_parts(spark, output)
 
 
 def read_shards(spark: SparkSession, pattern: str) -> DataFrame | None:

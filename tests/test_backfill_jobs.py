@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.ordering import number_rows
-from ledgerloom.operators import backfill, queue, responses
+from ledgerloom.operators import backfill, mappings, queue, responses
 from ledgerloom.plans import backfill as jobs
 from ledgerloom.plans import queue_jobs
 from ledgerloom.schemas import TABLE_SCHEMAS
@@ -128,3 +128,32 @@ def test_numbering_reads_changed_files_again(spark, tmp_path):
         spark.range(n).write.mode("overwrite").parquet(path)
         assert number_rows(spark.read.parquet(path), ["id"]).count() == n
     assert cached() == before
+
+
+class Reviewer:
+    """Writes a review with a section header only for the accessions it is told to, and only when asked again."""
+
+    name = "reviewer"
+
+    def __init__(self, accepted: tuple[str, ...]):
+        self.accepted = accepted
+
+    def __call__(self, prompt: str, context: dict) -> str:
+        good = context["accession_number"] in self.accepted and "section headers starting" in prompt
+        return "## Gaps\nnone" if good else "no sections"
+
+
+def test_prompts_name_tags_by_field_and_rejected_reviews_go(spark, scratch):
+    def stored(accession, cik):
+        return {"family": "annual", "cik": cik, "report_date": DAY, "datadate": "2025-12-31", "accession": accession, "xbrl_status": "ok", "xbrl_facts": 3,
+                "ai_mapping": '{"at": "us-gaap:Assets", "dltt": ["a:B", "a:C"], "ni": null}', "written_at": NOW}
+
+    current = spark.createDataFrame([stored("A-1", CIK), stored("A-2", "0000000008")], TABLE_SCHEMAS["stored_filings"])
+    facts = table(spark, "facts", [fact("A-1", 1.0), (*fact("A-1", 1.0)[:2], "a:B", *fact("A-1", 1.0)[3:]), (*fact("A-1", 1.0)[:2], "a:Z", *fact("A-1", 1.0)[3:])])
+    dictionary = table(spark, "field_dictionary", [("at", "total assets"), ("dltt", "long-term debt"), ("ni", "net income")])
+    prompts = mappings.render_review_prompts(current, current, mappings.parse_assignments(current), facts, dictionary)
+    text = {r.accession: r.prompt for r in prompts.collect()}["A-1"]
+    assert "Tags used by each field:\n- at: us-gaap:Assets\n- dltt: a:B + a:C\n- ni: no tag\n" in text
+    assert "Tags available (3): a:B, a:Z, us-gaap:Assets\n" in text and "Tags not used (1): a:Z\n" in text
+    reviews = backfill.review_mappings(spark, current, current, facts, dictionary, {"local": Reviewer(("A-1",))}, f"{scratch}/reviews", backoff=0.0)
+    assert [(r.accession_number, r.attempt, r.accepted) for r in reviews.collect()] == [("A-1", 2, True)]

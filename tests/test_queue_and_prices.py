@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.functions.ordering import keep_last, number_rows
 from ledgerloom.operators import prices, queue
+from ledgerloom.plans import markets
 from ledgerloom.schemas import DAILY_PRICES, MESSAGES
+from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.versions import current_parts
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2026, 1, 5, 12, 0, 0)
 
@@ -162,3 +167,19 @@ def test_poller_messages_decode_back_to_the_same_items(spark, scratch):
     decoded = queue.decode_messages(bodies).filter("valid").select(*queue.ITEM_COLUMNS)
     assert items.count() > 0 and decoded.count() == items.count()
     assert decoded.exceptAll(items.select(*queue.ITEM_COLUMNS)).count() == 0
+
+
+def test_a_nightly_run_writes_only_the_months_of_its_window(spark, scratch):
+    source = read_table(spark, data_dir("sf0.001"), "daily_prices")
+    files = lambda: {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(scratch) for f in names if "/month=" in d}
+    first = markets.price_upsert_run(spark, source.filter("trade_date <= '2026-06-30'"), scratch, "2026-06-30")
+    before, older = files(), {m: v for m, v in current_parts(spark, scratch).items() if m < "2026-06"}
+    second = markets.price_upsert_run(spark, source, scratch, "2026-07-02", overlap_days=5)
+    assert first[-1] == "2026-06" and second == ["2026-06", "2026-07"]
+    assert before.items() <= files().items()
+    assert older.items() <= current_parts(spark, scratch).items()
+    want = prices.current_prices(source.filter("trade_date <= '2026-07-02'")).select(*markets.PRICE_COLUMNS)
+    for _ in range(2):  # a rerun on the same day is harmless
+        got = markets.price_table(spark, scratch).select(*markets.PRICE_COLUMNS)
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+        markets.price_upsert_run(spark, source, scratch, "2026-07-02", overlap_days=5)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import store
 from ledgerloom.operators.filings import explode_filings
+from ledgerloom.plans import landing
 from ledgerloom.plans.planning import load_queue, save_queue, with_positions, pending_scan
 from ledgerloom.sources import landed, store as store_files
 from ledgerloom.sources.tables import read_table
@@ -26,7 +27,33 @@ def test_universe_csv_keeps_padded_ciks_and_ignores_extra_columns(spark, scratch
     assert back.filter(F.length("cik") == 10).count() == padded
     only_cik = os.path.join(scratch, "only_cik")
     table.select("cik").write.option("header", True).csv(only_cik)
-    assert landed.read_universe_csv(spark, only_cik).filter(F.col("ticker").isNotNull()).count() == 0
+    assert {tuple(r) for r in landed.read_universe_csv(spark, only_cik).select("ticker", "sic").collect()} == {("", "")}
+
+
+def test_universe_fields_are_read_as_written(spark, scratch):
+    # Made-up lines: bad bytes, kept white space, doubled quotes, empty fields and a line break.
+    path = os.path.join(scratch, "universe.csv")
+    with open(path, "wb") as fh:
+        fh.write(b'ticker,note,cik,sic\n" a ",x, 007\t,\xff\n"A""B,\nC",,"",\xe9t\xc3\xa9\nnull,"",NA,""\n')
+    rows = [tuple(r) for r in landed.read_universe_csv(spark, path).collect()]
+    assert rows == [(" 007\t", " a ", "\ufffd"), ("", 'A"B,\nC', "\ufffdt\u00e9"), ("NA", "null", "")]
+
+
+def test_rejected_documents_are_listed(spark, scratch):
+    folder = os.path.join(scratch, "docs")
+    os.makedirs(f"{folder}/more")
+    recent = {"accessionNumber": ["0000000042-25-000001"], "form": ["10-K"], "reportDate": ["2024-12-31"], "filingDate": ["2025-02-01"]}
+    whole = json.dumps({"more": {"x": [1]}, "filings": {"recent": recent, "files": []}, "cik": "0000000042"}, indent=3).encode()
+    # Made-up documents: three are whole, the others are deliberately cut off.
+    made = {"a b.json": whole, "more/c.json": whole, "b.json.gz": gzip.compress(whole), "c.json": whole[:90], "d.json.gz": gzip.compress(whole)[:60], "e.json.gz": gzip.compress(whole[:90])}
+    for name, data in made.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    rows = landing.read_submissions(spark, folder, os.path.join(scratch, "rejects")).collect()
+    assert [(r.cik, r.accession_number) for r in rows] == [("0000000042", "0000000042-25-000001")] * 3
+    rejects = spark.read.parquet(os.path.join(scratch, "rejects")).collect()
+    assert {(os.path.basename(r.path), r.reason) for r in rejects} == {
+        ("c.json", "not_json"), ("d.json.gz", "unreadable"), ("e.json.gz", "not_json")}
 
 
 def test_submissions_json_with_a_corrupt_document(spark, scratch):
@@ -42,8 +69,7 @@ def test_submissions_json_with_a_corrupt_document(spark, scratch):
     docs = landed.read_submissions_json(spark, folder)
     rows = explode_filings(docs).collect()
     assert [(r.cik, r.accession_number) for r in rows] == [("0000000042", "0000000042-25-000001")]
-    corrupt = [r for r in docs.select("cik", "_corrupt_record").collect() if r._corrupt_record is not None]
-    assert len(corrupt) == 1
+    assert docs.filter("broken").count() == 1
 
 
 def test_store_appends_and_reads_current_versions(spark, scratch):
