@@ -10,6 +10,8 @@ with map-side combining, or sketches for quantiles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,19 +20,19 @@ from ledgerloom.functions.columns import month_end
 COMMON_SHARES = (10, 11)
 
 
-def security_returns_daily(prices: DataFrame) -> DataFrame:
+def security_returns_daily(prices: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Daily simple return and capitalisation per security.
 
     The price is the absolute close (a negative close is a bid-ask
     midpoint).  The return compares with the security's previous row,
     whatever the gap; it is null on the first row, when either close is null
     or the previous price is 0.  Capitalisation is price times shares
-    outstanding (thousands).
+    outstanding (thousands).  ``keep`` names further columns of the result.
     """
     w = Window.partitionBy("security_id").orderBy("trade_date")
     price = F.abs("close")
     with_prev = prices.select(
-        "security_id", "trade_date", "close", "shares_out", price.alias("price")
+        "security_id", "trade_date", "close", "shares_out", price.alias("price"), *keep
     ).withColumn("_prev", F.lag("price").over(w))
     ret = F.when(F.col("_prev") != 0, F.col("price") / F.col("_prev") - 1)
     return with_prev.select(
@@ -39,6 +41,7 @@ def security_returns_daily(prices: DataFrame) -> DataFrame:
         "price",
         ret.alias("ret"),
         (F.col("price") * F.col("shares_out")).alias("cap"),
+        *keep,
     )
 
 

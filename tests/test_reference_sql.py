@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerloom.plans import audit, markets, planning, queue_jobs, reference_sql, reference_sql_names
+from ledgerloom.plans import audit, markets, planning, predictors, queue_jobs, reference_sql, reference_sql_names
 from tests.compare import diff, duck, duck_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -37,6 +37,8 @@ for _name in ("security_returns_daily", "security_returns_monthly", "high_low_sp
 for _name in ("route_failures", "reconcile_dead_letters", "read_filing_stream", "dedupe_redeliveries",
               "filing_poller", "progress_counts_stream"):
     JOBS[_name] = getattr(queue_jobs, _name)
+JOBS["estimate_consensus"] = predictors.estimate_consensus
+JOBS["overnight_report"] = predictors.overnight_report
 JOBS["identity_flag_rates"] = audit.identity_flag_rates_job
 JOBS["assemble_completions"] = audit.assemble_completions_job
 JOBS["filings_aggregator"] = audit.filings_aggregator
