@@ -5,10 +5,12 @@ WITH links AS (
   GROUP BY e.estimate_id HAVING count(DISTINCT s.security_id) = 1
 ), linked AS (
   SELECT l.security_id, e.* FROM estimates e JOIN links l USING (estimate_id) WHERE e.value IS NOT NULL
+), targets AS (
+  SELECT security_id, measure, fiscal_period, period_end, min(announce_date) AS first_date FROM linked GROUP BY ALL
 ), months AS (
   SELECT security_id, measure, fiscal_period, period_end,
-    unnest(generate_series(date_trunc('month', min(announce_date)), date_trunc('month', period_end), INTERVAL 1 MONTH)) AS first_day
-  FROM linked GROUP BY ALL
+    unnest(generate_series(date_trunc('month', first_date), date_trunc('month', period_end), INTERVAL 1 MONTH)) AS first_day
+  FROM targets
 ), ranked AS (
   SELECT m.*, l.value, row_number() OVER (
     PARTITION BY m.security_id, m.measure, m.fiscal_period, m.period_end, m.first_day, l.analyst_id
