@@ -50,4 +50,5 @@ def estimate_consensus(estimates: DataFrame, links: DataFrame) -> DataFrame:
         F.stddev_samp("value").alias("dispersion"),
     )
     before = F.lag("mean").over(Window.partitionBy(*TARGET).orderBy("month"))
-    return monthly.withColumn("revision", F.col("mean") - before)
+    # Means of the same values may differ in their last bit.
+    return monthly.withColumn("revision", F.round(F.col("mean") - before, 12) + 0.0)

@@ -23,4 +23,5 @@ WITH links AS (
     stddev_samp(value) AS dispersion
   FROM ranked WHERE n = 1 GROUP BY ALL
 )
-SELECT *, mean - lag(mean) OVER (PARTITION BY security_id, measure, fiscal_period, period_end ORDER BY month) AS revision FROM monthly
+SELECT *, round(mean - lag(mean) OVER (PARTITION BY security_id, measure, fiscal_period, period_end ORDER BY month), 12) + 0.0 AS revision
+FROM monthly
