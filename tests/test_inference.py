@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerloom.operators import backfill, inference, store
 from ledgerloom.plans import planning
 from ledgerloom.sources.tables import read_table
@@ -84,3 +86,13 @@ def test_map_filings_resumes_without_model_calls(spark, scratch):
     skipped, _ = backfill.map_filings(spark, items, manifest, *args, skip=[r.accession_number for r in items.collect()], backoff=0)
     assert skipped.filter("status = 'skipped'").count() == items.count()
     assert calls.value == first_calls
+
+
+def test_long_prompts_reach_workers_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        for pdf in batches:
+            yield pdf.assign(size=pdf["prompt"].str.len().sum())[["size"]].head(1)
+
+    prompts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("prompt"))
+    found = [r.size for r in prompts.mapInPandas(sizes, "size long").collect()]
+    assert sum(found) == 30_000_000 and max(found) <= 9_000_000
