@@ -116,6 +116,34 @@ def test_pieces_are_the_tokenizers_and_fill_their_sequences(docs, none):
     assert packing.pack(empty).count() == 0
 
 
+def test_chunks_encoded_together_keep_their_own_ids():
+    class Recorded:
+        """The tokenizer, and how many characters it was given."""
+
+        def __init__(self, own):
+            self.own, self.given = own, 0
+
+        def encode(self, text, **options):
+            self.given += len(text)
+            return self.own.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            self.given += sum(map(len, texts))
+            return self.own.encode_batch_fast(texts, **options)
+
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = packing.ChunkIds(file.read())
+    encoder.tokenizer = tokenizer = Recorded(encoder.tokenizer)
+    # Made-up chunks: accents, symbols of several tokens, a special token's text, first characters without a token.
+    plain = ["Thing,", "it's", "\u00c9t\u00e9", "e\u0301t", "\U0001f600x", "\u0130x", "\u4e2d\u6587", "\u0338a", "1234", "'s", "a<|endoftext|>b"]
+    for chunks in (plain, [*plain, "\u00a0x", "\u2003"]):
+        tokenizer.given = 0
+        found = encoder.encode_chunks([c.encode() for c in chunks])
+        if chunks is plain:
+            assert tokenizer.given < sum(len(c) + 1 for c in chunks)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.own.encode(c, add_special_tokens=False).ids for c in chunks]
+
+
 def test_packing_in_several_rounds(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_ITEMS", 200)
     items = saved(spark.range(2000).selectExpr("id as item", "cast(1 + pmod(hash(id), 100) as bigint) as length"), "test-items")
