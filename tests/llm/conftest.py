@@ -27,13 +27,13 @@ def rows() -> list[tuple]:
     return made + made[41:43] + [(None, passage, "en", "a", 1, "x", "x", "x", "x", "x")]
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="package")  # let go before any other tests stop the session
 def docs(spark, rows):
     made = spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
     yield made
     made.unpersist()
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="package")
 def none(docs):
     return docs.limit(0)
