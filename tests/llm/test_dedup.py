@@ -58,6 +58,26 @@ def test_byte_strings_match_brute_force(docs, rows, monkeypatch, shard_bytes):
     assert sorted(map(tuple, out.collect())) == sorted(want)
 
 
+def test_byte_strings_are_read_by_place(spark, monkeypatch):
+    """Texts are cut up once before strings are compared, also where rows share a key or are equal."""
+    plans, saved = {}, suffixes.saved
+
+    def noted(df, job):
+        plans[job] = df._jdf.queryExecution().executedPlan().toString()
+        return saved(df, job)
+
+    monkeypatch.setattr(suffixes, "saved", noted)
+    rng = np.random.default_rng(5)
+    shared, *ends = ("".join(rng.choice(list("abcdefgh"), n)) for n in (150, 70, 90, 110))
+    texts = [(7, shared + ends[0]), (7, ends[1] + shared), (None, ends[2] + shared + ends[0][:20]), (None, None), (7, "short"), (9, ends[1]), (9, ends[1])]
+    out = suffixes.without_repeated_bytes(spark.createDataFrame(texts, "doc_id long, text string"), size=100)
+    got = Counter((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept).decode()) for r in out.collect())
+    # The third text goes on like the first one after the shared string.
+    want = [(7, 220, 170, ends[0][20:]), (7, 240, 150, ends[1]), (None, 280, 170, ends[2]), (None, 0, 0, ""), (7, 5, 0, "short"), (9, 90, 0, ends[1]), (9, 90, 0, ends[1])]
+    assert got == Counter(want)
+    assert "MapInArrow" in plans["suffix-pieces"] and "MapInArrow" not in plans["suffix-repeats"]
+
+
 @pytest.mark.parametrize("text", [b"banana" * 9 + b"\x00\x00ab", b"a" * 70, b"x", bytes(range(256)) * 3])
 def test_suffix_array_and_common_prefixes(text):
     data = np.frombuffer(text, np.uint8)
