@@ -6,11 +6,13 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import suffixes
+from ledgerloom.llm.buffers import parts
 from ledgerloom.llm.passages import without_repeats
 from ledgerloom.llm.simhash import close_pairs, near_duplicates, one_per_group
 
@@ -78,6 +80,20 @@ def test_byte_strings_are_read_by_place(spark, monkeypatch):
     assert "MapInArrow" in plans["suffix-pieces"] and "MapInArrow" not in plans["suffix-repeats"]
 
 
+def test_only_texts_with_repeats_are_searched(monkeypatch):
+    texts = [b"", b"abcdefghij" * 3, b"0123456789klmnopqrst", b"", b"abcdefghij" * 2]
+    (part,) = parts(pa.array(texts, pa.binary()))
+    chosen, pieces, rows = suffixes.pieces_of(part, 12)
+    held = [[{"piece": int(p), "first": 0, "last": int(n)} for p, n in zip(pieces.view(np.int64)[rows == r], (chosen.highs - chosen.lows)[rows == r])] or None for r in range(5)]
+    held[1] = None
+    searched = []
+    monkeypatch.setattr(suffixes, "pieces_of", lambda part, size, own=suffixes.pieces_of: searched.append(part.data.tobytes()) or own(part, size))
+    known = pa.array(held, pa.list_(pa.struct({"piece": pa.int64(), "first": pa.int32(), "last": pa.int32()})))
+    assert suffixes.repeated_bytes(part, known, 12).tolist() == [False] * 30 + [True] * 40
+    assert searched == [texts[2] + texts[4]]
+    assert not suffixes.repeated_bytes(part, pa.nulls(5, known.type), 12).any() and len(searched) == 1
+
+
 @pytest.mark.parametrize("text", [b"banana" * 9 + b"\x00\x00ab", b"a" * 70, b"x", bytes(range(256)) * 3])
 def test_suffix_array_and_common_prefixes(text):
     data = np.frombuffer(text, np.uint8)
