@@ -94,6 +94,17 @@ def test_only_texts_with_repeats_are_searched(monkeypatch):
     assert not suffixes.repeated_bytes(part, pa.nulls(5, known.type), 12).any() and len(searched) == 1
 
 
+def test_a_common_phrase_brings_no_pieces_together():
+    rng = np.random.default_rng(3)
+    phrase, passage = (rng.integers(97, 123, n, dtype=np.uint8).tobytes() for n in (60, 450))
+    around = [rng.integers(97, 123, 300, dtype=np.uint8).tobytes() for _ in range(120)]
+    for shared, meets in ((phrase, False), (passage, True)):
+        (part,) = parts(pa.array([a + shared + b for a, b in zip(around[::2], around[1::2])], pa.binary()))
+        chosen, _, rows = suffixes.pieces_of(part, 400)
+        seeds = chosen.seeds.tolist()
+        assert (len({*seeds}) < len({*zip(seeds, rows.tolist())})) == meets
+
+
 @pytest.mark.parametrize("text", [b"banana" * 9 + b"\x00\x00ab", b"a" * 70, b"x", bytes(range(256)) * 3])
 def test_suffix_array_and_common_prefixes(text):
     data = np.frombuffer(text, np.uint8)
