apply_mapping: shuffle a filing's facts and fields once

Symptom: The query shuffled more than twice as much as the join of fields and facts needs, in five exchanges.
Evidence: 19 MB written and 19 MB read on the small tables; on five million facts 224 MB, of which 154 MB were facts spread by tag, then the same rows moved again for the field sums and for the wide row.
Fix: Facts move by filing and period, where alike rows compress well. Fields join them by filing and date, with the tag as a condition, and one aggregate builds the wide row in place. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 604 -> 474 s, shuffle 2.27 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 621 -> 1326 MB; at 6 GB of input CPU 1878 -> 1498 s, shuffle 13.96 -> 8.13 GB, spill 6.79 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 1275 -> 848 MB; with hot keys, at 1 GB of input CPU 484 -> 442 s, shuffle 2.27 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 621 -> 1326 MB.

@@ -14,12 +14,13 @@ from ledgerloom.schemas import FIELD_CODES
 def tag_values(facts: DataFrame) -> DataFrame:
     """The single distinct non-null value of each (accession, tag, period) in the primary context.
 
-    Several distinct values make it ambiguous (null).  A partial aggregate
-    keeps only min and max per group, so repeated and hot tags combine
-    map-side.
+    Several distinct values make it ambiguous (null).  The facts of a filing
+    and period are shuffled together: their rows are alike, so they compress
+    well, and what joins or groups by both afterwards finds them in place.
     """
     primary = facts.filter(F.col("context").isNull() & F.col("value").isNotNull())
-    grouped = primary.groupBy("accession_number", "tag", "period_end").agg(
+    together = primary.select("accession_number", "tag", "period_end", "value").repartition("accession_number", "period_end")
+    grouped = together.groupBy("accession_number", "tag", "period_end").agg(
         F.min("value").alias("_lo"), F.max("value").alias("_hi")
     )
     return grouped.select(
@@ -36,8 +37,8 @@ def apply_mapping(assignments: DataFrame, facts: DataFrame, fields=FIELD_CODES)
     Facts count when in the primary context with a period ending on the
     report date.  A field naming one tag takes its value; a list sums the
     non-null values of its distinct tags (null if none).  Unmapped fields and
-    fields the mapping lacks stay null.  The pivot names its field codes, so
-    it needs no extra pass to find them.
+    fields the mapping lacks stay null.  A filing's fields meet its
+    values by accession and date, and stay there until the wide row is built.
     """
     rows = assignments.filter(F.col("accession").isNotNull()).select(
         *STORE_KEY,
@@ -45,23 +46,16 @@ def apply_mapping(assignments: DataFrame, facts: DataFrame, fields=FIELD_CODES)
         "field",
         F.when(F.col("mapped"), F.array_distinct("tags")).alias("tags"),
     )
-    # explode_outer keeps keys whose fields name no tag, so every key gets a
-    # row from this one pass (their field values stay null).
-    pairs = rows.select(*STORE_KEY, "accession", "field", F.explode_outer("tags").alias("tag"))
     values = tag_values(facts)
-    joined = pairs.join(
+    joined = rows.join(
         values,
-        (pairs["accession"] == values["accession_number"])
-        & (pairs["tag"] == values["tag"])
-        & (pairs["report_date"] == values["period_end"]),
-        "left",
+        (rows["accession"] == values["accession_number"])
+        & (rows["report_date"] == values["period_end"])
+        & F.array_contains(rows["tags"], values["tag"]),
+        "left",  # every key gets a row, also when its fields name no tag
     ).select(*STORE_KEY, "accession", "field", "value")
-    per_field = joined.groupBy(*STORE_KEY, "accession", "field").agg(F.sum("value").alias("value"))
-    wide = per_field.groupBy(*STORE_KEY, "accession").pivot("field", list(fields)).agg(F.first("value"))
-    for f in fields:
-        if f not in wide.columns:
-            wide = wide.withColumn(f, F.lit(None).cast("double"))
-    return wide.select(*STORE_KEY, "accession", *[F.col(f).cast("double").alias(f) for f in fields])
+    sums = [F.sum(F.when(F.col("field") == f, F.col("value"))).cast("double").alias(f) for f in fields]
+    return joined.groupBy(*STORE_KEY, "accession").agg(*sums)
 
 
 def _zero_or_null(c: str) -> Column:

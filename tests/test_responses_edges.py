@@ -162,6 +162,28 @@ def test_apply_mapping_sums_lists_and_drops_ambiguous_values(spark):
     assert (row["at"], row["sale"], row["lt"], row["ceq"], row["ni"]) == (10.0, 3.0, None, None, None)
 
 
+def test_apply_mapping_moves_a_filing_once(spark):
+    """Fields and facts are shuffled once each; filings without values and repeated rows keep their results."""
+    day, other = dt.date(2024, 12, 31), dt.date(2023, 12, 31)
+    fields = [("acc-1", "at", True, ["A"]), ("acc-1", "sale", True, ["A", "B", "B", None]), ("acc-2", "at", True, ["A"]), ("acc-3", "at", False, None), (None, "at", True, ["A"])]
+    assign = spark.createDataFrame(
+        [("annual", str(n), day, *f) for n, f in zip((1, 1, 2, 3, 4), fields)],
+        "family string, cik string, report_date date, accession string, field string, mapped boolean, tags array<string>",
+    )
+    facts = spark.createDataFrame(
+        [("acc-1", "A", 10.0, None, day)] * 3 + [("acc-1", "B", 5.0, None, day), ("acc-1", None, 7.0, None, day), ("acc-2", "A", 1.0, None, other), ("acc-3", "A", 1.0, None, day)],
+        "accession_number string, tag string, value double, context string, period_end date",
+    )
+    out = accounting.apply_mapping(assign, facts)
+    assert sorted((r.cik, r.accession, r["at"], r["sale"]) for r in out.collect()) == [("1", "acc-1", 10.0, 15.0), ("2", "acc-2", None, None), ("3", "acc-3", None, None)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = accounting.apply_mapping(assign, facts)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_derive_fields_stages_and_idempotence(spark):
     cur = _store_rows(spark, [("1", "a", None, {"at": 100.0, "ceq": 40.0, "lct": 25.0}),
                               ("2", "b", None, {"dltt": 9.0, "dltt_base": 5.0, "dltt_oplease": 1.0}),
