@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from ledgerloom.functions.columns import iso_date
 from ledgerloom.operators import changes, filings, store, universe
 from ledgerloom.plans.planning import assign_slices
 from ledgerloom.schemas import COMPANIES, STORED_FILINGS, SUBMISSIONS
@@ -30,6 +31,15 @@ def test_normalize_companies_pads_trims_and_rejects(spark):
     assert sorted(tuple(r) for r in again.collect()) == out
 
 
+def test_iso_dates_are_cast_and_odd_text_reads_as_before(spark):
+    texts = {"2024-02-29": "2024-02-29", "0001-01-01": "0001-01-01", "+12024-01-05": "+12024-01-05", "-2024-01-05": "-2024-01-05"}
+    texts |= dict.fromkeys(["2023-02-29", "2024-13-01", "2024-1-5", "2024-01-05 ", "2024-01-05\n", "2024-01-05T00:00:00", "20240105", "abc", "", None])
+    out = spark.createDataFrame([(t,) for t in texts], "t string").select("t", iso_date("t").cast("string").alias("d"))
+    assert {r.t: r.d for r in out.collect()} == texts
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RLIKE") < plan.index("gettimestamp")  # the pattern is only for text that is no plain date
+
+
 def _docs(spark, rows):
     return spark.createDataFrame(rows, SUBMISSIONS)
 
